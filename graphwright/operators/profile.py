@@ -65,17 +65,19 @@ def in_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("degree"))
 
 
-DEGREE_ORDER = [F.col("degree").desc(), F.col("id").asc()]
+def degree_order() -> list:
+    """Degree descending, then id ascending (byte order)."""
+    return [F.col("degree").desc(), F.col("id").asc()]
 
 
 def order_by_degree(degrees: DataFrame) -> DataFrame:
     """Degrees sorted by degree descending, then id ascending (byte order)."""
-    return degrees.orderBy(*DEGREE_ORDER)
+    return degrees.orderBy(*degree_order())
 
 
 def rank_by_degree(degrees: DataFrame) -> DataFrame:
     """``(id, degree, position)`` with the 1-based place in degree order."""
-    return number_rows(degrees, DEGREE_ORDER)
+    return number_rows(degrees, degree_order())
 
 
 def degree_rankings(edges: DataFrame) -> DataFrame:
@@ -93,10 +95,10 @@ def top_in_degrees(edges: DataFrame, k: int = 100) -> DataFrame:
     """
     from pyspark.sql.window import Window
 
-    top = in_degrees(edges).orderBy(*DEGREE_ORDER).limit(k)
+    top = in_degrees(edges).orderBy(*degree_order()).limit(k)
     # numbering the k survivors in one task is bounded by k
     return top.select(
-        F.row_number().over(Window.orderBy(*DEGREE_ORDER)).cast("long").alias("position"), "id", "degree"
+        F.row_number().over(Window.orderBy(*degree_order())).cast("long").alias("position"), "id", "degree"
     )
 
 

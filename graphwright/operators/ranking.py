@@ -36,7 +36,11 @@ from graphwright.session import cut_lineage, list_names, path_exists, read_small
 RANK_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType(), False), T.StructField("rank", T.DoubleType(), False)]
 )
-RANK_ORDER = [F.col("rank").desc(), F.col("title").desc(), F.col("id").asc()]
+
+
+def rank_order() -> list:
+    """Rank descending, title descending (byte order), id ascending."""
+    return [F.col("rank").desc(), F.col("title").desc(), F.col("id").asc()]
 
 
 def link_count(links: DataFrame) -> int:
@@ -243,7 +247,7 @@ def attach_titles(ranks: DataFrame, titles: DataFrame) -> DataFrame:
 
 def rank_titled(titled: DataFrame) -> DataFrame:
     """Add ``position``: rank descending, title descending, id ascending."""
-    return number_rows(titled, RANK_ORDER)
+    return number_rows(titled, rank_order())
 
 
 def title_matches(keyword: str, keep_title: str | None = None):
