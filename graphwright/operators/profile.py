@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphwright.functions.order import numeric_first
+from graphwright.functions.order import integer_parts, numeric_first_from_parts
 from graphwright.functions.text import node_tokens
 from graphwright.operators.positions import number_rows
 
@@ -121,8 +121,9 @@ def canonical_pairs(edges: DataFrame, order: str = "numeric") -> DataFrame:
     """
     s, d = F.col("src"), F.col("dst")
     if order == "numeric":
-        first = numeric_first(s, d)
-        return edges.select(F.when(first, s).otherwise(d).alias("a"), F.when(first, d).otherwise(s).alias("b"))
+        parts = edges.select("src", "dst", *integer_parts(s, "_s"), *integer_parts(d, "_d"))
+        first = numeric_first_from_parts(s, d, "_s", "_d")
+        return parts.select(F.when(first, s).otherwise(d).alias("a"), F.when(first, d).otherwise(s).alias("b"))
     if order == "string":
         return edges.select(F.least(s, d).alias("a"), F.greatest(s, d).alias("b"))
     raise ValueError("order must be 'numeric' or 'string'")
@@ -146,12 +147,8 @@ def friend_pairs(edges: DataFrame) -> DataFrame:
 def reciprocal_pairs(edges: DataFrame) -> DataFrame:
     """``(a, b)``: pairs of different ids that follow each other both ways."""
     directed = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    first = numeric_first("src", "dst")
     return (
-        directed.select(
-            F.when(first, F.col("src")).otherwise(F.col("dst")).alias("a"),
-            F.when(first, F.col("dst")).otherwise(F.col("src")).alias("b"),
-        )
+        canonical_pairs(directed, "numeric")
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") == 2)

@@ -26,6 +26,7 @@ from __future__ import annotations
 import json
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,14 +82,28 @@ def link_weights(links: DataFrame) -> DataFrame:
     )
 
 
+def partitioned_weights(links: DataFrame) -> DataFrame:
+    """The weighted edge table, hash-partitioned by ``src`` and kept in memory.
+
+    Rank tables are aggregated by id into the same number of partitions, so
+    each round's join reuses this partitioning and the (large) edge table is
+    never shuffled again. Lost cached blocks are recomputed from the links.
+    """
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weights = link_weights(links).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    weights.count()
+    return weights
+
+
 def _seed(links: DataFrame, n: int) -> DataFrame:
     # k rank rows of 1/N for a page on k lines act as one row k/N
     return links.groupBy(F.col("src").alias("id")).agg((F.count(F.lit(1)) / F.lit(float(n))).alias("rank"))
 
 
 def _round(weights: DataFrame, ranks: DataFrame, n: int, beta: float | None) -> DataFrame:
+    # hash the (smaller) rank side; the cached edge table streams through
     sums = (
-        weights.join(ranks, weights["src"] == ranks["id"])
+        weights.join(ranks.hint("shuffle_hash"), weights["src"] == ranks["id"])
         .select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("s"))
         .groupBy("id")
         .agg(F.sum("s").alias("s"))
@@ -140,8 +155,7 @@ def pagerank_rounds(
     n = link_count(links)
     if n == 0:
         return spark.createDataFrame([], RANK_SCHEMA)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weights = cut_lineage(link_weights(links).repartition(partitions, "src"))
+    weights = partitioned_weights(links)
     start, ranks = 0, None
     if state_dir is not None:
         check_state_params(spark, state_dir, {"iterations": iterations, "beta": beta, "links": n})
@@ -151,16 +165,24 @@ def pagerank_rounds(
             ranks = spark.read.schema(RANK_SCHEMA).parquet(f"{state_dir}/round={start:05d}")
     if ranks is None:
         ranks = _seed(links, n)
+    materialized = True
     for i in range(start + 1, iterations + 1):
         ranks = _round(weights, ranks, n, beta)
+        materialized = False
         if state_dir is not None:
             target = f"{state_dir}/round={i:05d}"
             ranks.write.mode("overwrite").parquet(target)
             ranks = spark.read.schema(RANK_SCHEMA).parquet(target)
+            materialized = True
         elif on_round is not None or i % checkpoint_every == 0:
             ranks = cut_lineage(ranks)
+            materialized = True
         if on_round is not None:
             on_round(i, ranks)
+    if not materialized:
+        # the result must not depend on the cached edge table released below
+        ranks = cut_lineage(ranks)
+    weights.unpersist()
     return ranks
 
 
