@@ -16,16 +16,25 @@ from graphwright.functions.text import node_tokens
 from graphwright.operators.positions import number_rows
 
 
-def count_lines(lines: DataFrame) -> DataFrame:
-    """``edges``: every line counted, blanks, comments and repeats included."""
+def count_edges(lines: DataFrame) -> DataFrame:
+    """``edges``: every line counted, blanks, comments and repeats included.
+
+    The edge-count job counts lines, not distinct or well-formed edges;
+    :func:`count_distinct_edges` counts distinct edges. Always one row.
+    """
     return lines.agg(F.count(F.lit(1)).alias("edges"))
 
 
-def count_lines_by_file(lines: DataFrame) -> DataFrame:
-    """``(file_name, lines)``: line count per input file."""
+def count_edges_by_file(lines: DataFrame) -> DataFrame:
+    """``(file_name, lines)``: line count per input file; the counts sum to
+    :func:`count_edges`."""
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
+count_lines = count_edges
+count_lines_by_file = count_edges_by_file
+
+
 def distinct_tokens(lines: DataFrame) -> DataFrame:
     """``token``: distinct whitespace-separated tokens from any position.
 
@@ -35,11 +44,14 @@ def distinct_tokens(lines: DataFrame) -> DataFrame:
     return lines.select(F.explode(node_tokens("value")).alias("token")).distinct()
 
 
-def count_distinct_tokens(lines: DataFrame) -> DataFrame:
+def count_distinct_nodes(lines: DataFrame) -> DataFrame:
     """``nodes``: number of distinct tokens (0 for no tokens)."""
     return distinct_tokens(lines).agg(F.count(F.lit(1)).alias("nodes"))
 
 
+count_distinct_tokens = count_distinct_nodes
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """``id``: distinct ids among the two endpoint columns."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

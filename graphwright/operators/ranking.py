@@ -272,6 +272,11 @@ def rank_titled(titled: DataFrame) -> DataFrame:
     return number_rows(titled, rank_order())
 
 
+def order_by_rank(titled: DataFrame) -> DataFrame:
+    """Titled ranks sorted by rank and title, both descending, then id."""
+    return titled.orderBy(*rank_order())
+
+
 def title_matches(keyword: str, keep_title: str | None = None):
     """Predicate: lower-cased title contains ``keyword``, or equals ``keep_title``.
 

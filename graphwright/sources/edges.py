@@ -56,3 +56,10 @@ def malformed_edge_lines(lines: DataFrame) -> DataFrame:
 def split_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Edges and the quarantined malformed lines, from one line table."""
     return parse_edges(lines, "drop"), malformed_edge_lines(lines)
+
+
+def read_edge_list(spark, paths, on_malformed: str = "raise") -> DataFrame:
+    """``(src, dst, file_name)`` from text files of ``SRC DST`` lines."""
+    from graphwright.sources.lines import read_text_lines
+
+    return parse_edges(read_text_lines(spark, paths), on_malformed)

@@ -76,3 +76,10 @@ def malformed_link_lines(lines: DataFrame) -> DataFrame:
 def split_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid links and the quarantined malformed lines (with file name)."""
     return parse_links(lines, "drop"), malformed_link_lines(lines)
+
+
+def read_link_lists(spark, paths, on_malformed: str = "raise") -> DataFrame:
+    """``(src, targets)`` from text files of ``SRC: T1 T2 ...`` lines."""
+    from graphwright.sources.lines import read_text_lines
+
+    return parse_links(read_text_lines(spark, paths), on_malformed)
