@@ -85,12 +85,20 @@ def link_weights(links: DataFrame) -> DataFrame:
 def partitioned_weights(links: DataFrame) -> DataFrame:
     """The weighted edge table, hash-partitioned by ``src`` and kept in memory.
 
-    Rank tables are aggregated by id into the same number of partitions, so
-    each round's join reuses this partitioning and the (large) edge table is
-    never shuffled again. Lost cached blocks are recomputed from the links.
+    It is also sorted by ``src`` within partitions. Rank tables are
+    aggregated by id into the same number of partitions, so when the ranks
+    are too large to broadcast each round's sort-merge join reuses this
+    partitioning and order: the (large) edge table is never shuffled or
+    sorted again. Small rank tables are broadcast by Spark's size check.
+    Lost cached blocks are recomputed from the links.
     """
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weights = link_weights(links).repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    weights = (
+        link_weights(links)
+        .repartition(partitions, "src")
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     weights.count()
     return weights
 
@@ -101,9 +109,8 @@ def _seed(links: DataFrame, n: int) -> DataFrame:
 
 
 def _round(weights: DataFrame, ranks: DataFrame, n: int, beta: float | None) -> DataFrame:
-    # hash the (smaller) rank side; the cached edge table streams through
     sums = (
-        weights.join(ranks.hint("shuffle_hash"), weights["src"] == ranks["id"])
+        weights.join(ranks, weights["src"] == ranks["id"])
         .select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("s"))
         .groupBy("id")
         .agg(F.sum("s").alias("s"))

@@ -75,3 +75,28 @@ def test_reachable_distances_have_no_limit(spark):
     chain = edges_df(spark, " / ".join(f"{i} {i + 1}" for i in range(1, 16)))
     hist = [tuple(r) for r in paths.path_length_histogram(paths.shortest_paths(chain, None)).collect()]
     assert hist == [(h, 16 - h) for h in range(1, 16)]
+
+
+class Stop(Exception):
+    pass
+
+
+def test_pagerank_resumes_after_a_stop(spark, tmp_path):
+    web = links_df(spark, "1: 2 3 / 2: 3 5 / 3: 1 / 4: 1 3 / 5: 1")
+    state = str(tmp_path / "state")
+
+    def stop_after_three(i, ranks):
+        if i == 3:
+            raise Stop()
+
+    with pytest.raises(Stop):
+        ranking.pagerank_rounds(web, 8, 0.85, state_dir=state, on_round=stop_after_three)
+    assert ranking.saved_rounds(spark, state) == [1, 2, 3]
+    seen = []
+    resumed = ranking.pagerank_rounds(web, 8, 0.85, state_dir=state, on_round=lambda i, r: seen.append(i))
+    assert seen == [4, 5, 6, 7, 8]
+    want = {r["id"]: r["rank"] for r in ranking.pagerank_rounds(web, 8, 0.85).collect()}
+    got = {r["id"]: r["rank"] for r in resumed.collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=1e-15) for k in want)
+    with pytest.raises(ValueError):
+        ranking.pagerank_rounds(web, 8, None, state_dir=state)
