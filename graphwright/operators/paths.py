@@ -146,15 +146,14 @@ def distance_levels(edges: DataFrame, max_hops: int | None = 8, state_dir: str |
             level = save(1, adj)
         else:
             frontier = levels[h - 1]
+            seen = levels[h - 1] if h - 2 < 1 else levels[h - 1].unionByName(levels[h - 2])
             reached = (
                 frontier.join(a, frontier["dst"] == a["_m"])
                 .where(F.col("src") != F.col("_n"))
                 .select("src", F.col("_n").alias("dst"))
                 .distinct()
-                .join(levels[h - 1], ["src", "dst"], "left_anti")
+                .join(seen, ["src", "dst"], "left_anti")
             )
-            if h - 2 >= 1:
-                reached = reached.join(levels[h - 2], ["src", "dst"], "left_anti")
             level = save(h, reached)
         levels[h] = level
         previous[h] = level
@@ -193,14 +192,13 @@ def distances_from(edges: DataFrame, source: str, max_hops: int | None = 8) -> D
     h = 1
     while max_hops is None or h <= max_hops:
         frontier = levels[h - 1]
+        seen = levels[h - 1] if h < 2 else levels[h - 1].unionByName(levels[h - 2])
         reached = (
             frontier.join(adj, frontier["id"] == adj["src"])
             .select(F.col("dst").alias("id"))
             .distinct()
-            .join(levels[h - 1], "id", "left_anti")
+            .join(seen, "id", "left_anti")
         )
-        if h >= 2:
-            reached = reached.join(levels[h - 2], "id", "left_anti")
         reached = cut_lineage(reached)
         if reached.isEmpty():
             break
