@@ -221,7 +221,10 @@ def mass_conserving_pagerank(links: DataFrame, damping: float = 0.85, iterations
     """Textbook PageRank over all pages that appear as a source or target.
 
     Dead-end rank and the teleport term are spread evenly over all ``|V|``
-    pages, so ranks always sum to 1.
+    pages, so ranks always sum to 1. The normalised edge table and the page
+    table are cached hash-partitioned (edges by source, pages by id); each
+    round is one join and one aggregation plus a scalar sum of the dead-end
+    rank, and each round's ranks are checkpointed.
     """
     spark = links.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -229,18 +232,25 @@ def mass_conserving_pagerank(links: DataFrame, damping: float = 0.85, iterations
         F.count(F.lit(1)).cast("double").alias("c")
     )
     out = counts.groupBy("src").agg(F.sum("c").alias("out"))
-    weights = cut_lineage(
-        counts.join(out, "src").select("src", "dst", (F.col("c") / F.col("out")).alias("w")).repartition(partitions, "src")
+    weights = (
+        counts.join(out, "src")
+        .select("src", "dst", (F.col("c") / F.col("out")).alias("w"))
+        .repartition(partitions, "src")
+        .sortWithinPartitions("src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    pages = cut_lineage(
+    pages = (
         links.select(F.explode(F.array_union(F.array("src"), F.array_distinct("targets"))).alias("id"))
         .distinct()
         .join(out.select(F.col("src").alias("id"), F.lit(True).alias("has_out")), "id", "left")
         .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
         .repartition(partitions, "id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     v = pages.count()
     if v == 0:
+        weights.unpersist()
+        pages.unpersist()
         return spark.createDataFrame([], RANK_SCHEMA)
     ranks = pages.select("id", "has_out", F.lit(1.0 / v).alias("rank"))
     for _ in range(iterations):
@@ -252,11 +262,14 @@ def mass_conserving_pagerank(links: DataFrame, damping: float = 0.85, iterations
             .agg(F.sum("s").alias("s"))
         )
         base = (1.0 - damping) / v + damping * dangling / v
+        # a written table per round: ranks are read twice (dead-end sum, next round)
         ranks = cut_lineage(
             pages.join(sums, "id", "left").select(
                 "id", "has_out", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank")
             )
         )
+    weights.unpersist()
+    pages.unpersist()
     return ranks.select("id", "rank")
 
 
