@@ -132,3 +132,20 @@ def test_parse_job_fails_by_default_and_quarantines(spark, tmp_path):
     summary = jobs.parse_edges_job(spark, str(tmp_path / "e"), str(tmp_path / "ok"), quarantine=str(tmp_path / "bad"))
     assert summary == {"malformed": 1}
     assert spark.read.parquet(str(tmp_path / "ok")).count() == 2
+
+
+def test_command_line_jobs(spark, tmp_path):
+    src = tmp_path / "e"
+    write(str(src / "e.txt"), "# demo graph\n1 2\n\n2\t3\n3 4 99\n4  5\n01 1\n")
+    assert jobs.run(spark, ["count-lines", str(src), str(tmp_path / "n")]) == {"edges": 7}
+    assert [r.value for r in spark.read.text(str(tmp_path / "n")).collect()] == ["7"]
+    assert jobs.run(spark, ["count-tokens", str(src), str(tmp_path / "t")]) == {"nodes": 10}
+    summary = jobs.run(spark, ["counts-by-file", str(src), str(tmp_path / "f"), str(tmp_path / "v")])
+    assert summary == {"vertices": 8, "malformed": 1}
+    assert [r.value for r in spark.read.text(str(tmp_path / "v")).collect()] == ["8"]
+    jobs.run(spark, ["symmetrize", str(src), str(tmp_path / "s")])
+    assert spark.read.text(str(tmp_path / "s")).count() == 12
+    lines = tmp_path / "p"
+    spark.createDataFrame([("x", "1: 2"), ("x", "2:")], "file_name string, value string").write.parquet(str(lines))
+    out = jobs.run(spark, ["--format", "parquet", "parse-links", str(lines), str(tmp_path / "l"), "--quarantine", str(tmp_path / "q")])
+    assert out == {"malformed": 1}
