@@ -46,8 +46,9 @@ def heavy_hitters(edges: DataFrame, share: float = 0.01) -> DataFrame:
     """``(id, degree_estimate)``: targets holding at least ``share`` of all edges.
 
     In-degrees are counted with map-side combine, so a target that holds a
-    third of all edges still moves as one row per task; the edge total comes
-    from the same scan as a window-free global sum.
+    third of all edges still moves as one row per task. The edge total is a
+    separate count; the degrees reported are exact, which meets any error
+    bound asked of an estimate.
     """
     deg = in_degrees(edges)
     total = edges.count()
