@@ -225,6 +225,26 @@ def suggestions_for(edges: DataFrame, vertex: str) -> DataFrame:
     return two_hop.join(mine.select(F.col("m").alias("id")), "id", "left_anti")
 
 
+def indexed_adjacency(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Simple adjacency on dense integer ids, and the id table.
+
+    Returns ``(src, dst)`` as 0-based longs for every neighbour pair of both
+    directions (loops removed), and ``(id, idx)`` mapping each vertex to its
+    index. Rounds that join the adjacency many times then hash and shuffle
+    longs instead of strings.
+    """
+    adj = simple_adjacency(edges)
+    ids = cut_lineage(
+        number_rows(adj.select(F.col("src").alias("id")).distinct(), ["id"], "idx").select(
+            "id", (F.col("idx") - 1).alias("idx")
+        )
+    )
+    s = ids.select(F.col("id").alias("src"), F.col("idx").alias("s"))
+    d = ids.select(F.col("id").alias("dst"), F.col("idx").alias("d"))
+    indexed = cut_lineage(adj.join(s, "src").join(d, "dst").select(F.col("s").alias("src"), F.col("d").alias("dst")))
+    return indexed, ids
+
+
 def distance_histogram(edges: DataFrame, max_hops: int = 8) -> DataFrame:
     """``(hops, pairs)``: exact unordered pairs at each shortest distance.
 
@@ -240,14 +260,13 @@ def distance_histogram(edges: DataFrame, max_hops: int = 8) -> DataFrame:
     No pair is ever listed.
     """
     spark = edges.sparkSession
-    adj = cut_lineage(simple_adjacency(edges))
     loops = edges.where(F.col("src") == F.col("dst")).select("src").distinct().count()
-    ids = number_rows(adj.select(F.col("src").alias("id")).distinct(), ["id"], "idx")
+    adj, ids = indexed_adjacency(edges)
     start = cut_lineage(
         ids.select(
-            F.expr("CAST((idx - 1) DIV 64 AS BIGINT)").alias("word"),
-            "id",
-            F.expr("shiftleft(CAST(1 AS BIGINT), CAST((idx - 1) % 64 AS INT))").alias("bits"),
+            F.expr("CAST(idx DIV 64 AS BIGINT)").alias("word"),
+            F.col("idx").alias("id"),
+            F.expr("shiftleft(CAST(1 AS BIGINT), CAST(idx % 64 AS INT))").alias("bits"),
         )
     )
     prev2: DataFrame | None = None
@@ -286,8 +305,8 @@ def approx_distance_histogram(edges: DataFrame, max_hops: int = 8, lg_k: int = 1
     ``(sum of estimates - |V|) / 2``, made non-decreasing in ``h``.
     """
     spark = edges.sparkSession
-    adj = simple_adjacency(edges)
-    ids = cut_lineage(adj.select(F.col("src").alias("id")).distinct())
+    adj, table = indexed_adjacency(edges)
+    ids = table.select(F.col("idx").alias("id"))
     n = ids.count()
     closed = cut_lineage(adj.unionByName(ids.select(F.col("id").alias("src"), F.col("id").alias("dst"))))
     sketches = cut_lineage(ids.groupBy("id").agg(F.hll_sketch_agg("id", lg_k).alias("sk")))

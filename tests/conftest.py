@@ -37,9 +37,11 @@ def tiny_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root, "odd")
-    ) else os.path.join(data_root, "odd")
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables under TEST_DATA_DIR")
+    return path
 
 
 def lines_df(spark, text: str, file_name: str = "f.txt"):
