@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ASCII whitespace for edge and link lines: space, tab, LF, VT, FF, CR.
-EDGE_WHITESPACE = " \\t\\n\\x0B\\f\\r"
 # Delimiters of the distinct-token count: space, tab, LF, CR, FF (no VT).
 NODE_DELIMITERS = " \\t\\n\\r\\f"
 
+# Java's \s is exactly the ASCII whitespace of edge and link lines
 TOKEN_PATTERN = r"\S+"
 NODE_TOKEN_PATTERN = "[^" + NODE_DELIMITERS + "]+"
 FIRST_TWO_PATTERN = r"^\s*(\S+)\s+(\S+)"

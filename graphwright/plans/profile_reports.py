@@ -6,7 +6,6 @@ Each function takes a session and a data folder and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphwright.operators import profile, sketches
 from graphwright.plans import tables
@@ -116,7 +115,3 @@ def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_hitter_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targets holding at least 1% of all follow edges."""
     return sketches.heavy_hitters(tables.follow_edges(spark, folder), 0.01)
-
-
-def edge_count_of(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("edges"))

@@ -8,7 +8,6 @@ a fresh private folder, so tests and laptops work without setup.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,18 +59,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote schemes."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

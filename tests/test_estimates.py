@@ -65,3 +65,30 @@ def test_distance_histogram_estimate(spark, tiny_dir):
     assert all(b >= a for (_, a), (_, b) in zip(est, est[1:]))
     for h, v in est:
         assert rel(v, within[h]) <= 0.10
+
+
+def test_exact_histogram_equals_breadth_first_search(spark, tiny_dir):
+    from collections import Counter, deque
+
+    edges = tables.follow_edges(spark, tiny_dir)
+    pairs = [(r.src, r.dst) for r in edges.collect()]
+    nb = {}
+    for s, d in pairs:
+        if s != d:
+            nb.setdefault(s, set()).add(d)
+            nb.setdefault(d, set()).add(s)
+    hist = Counter()
+    for s in nb:
+        dist, q = {s: 0}, deque([s])
+        while q:
+            u = q.popleft()
+            if dist[u] == 8:
+                continue
+            for v in nb[u]:
+                if v not in dist:
+                    dist[v] = dist[u] + 1
+                    q.append(v)
+        hist.update(h for t, h in dist.items() if s < t)
+    hist[1] += len({s for s, d in pairs if s == d})
+    got = {r["hops"]: r["pairs"] for r in paths.distance_histogram(edges, 8).collect()}
+    assert got == dict(hist)

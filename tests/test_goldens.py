@@ -155,3 +155,8 @@ def test_awkward_ids(spark):
     assert ("a-1", "c", 2) in rows(paths.shortest_paths(dashed, 8), "a", "b", "hops")
     cased = edges_df(spark, "A a / a b / b A")
     assert rows(motifs.triangles(cased), "a", "b", "c") == [("A", "a", "b")]
+
+
+def test_order_by_degree_ties_by_id_bytes(spark):
+    degrees = spark.createDataFrame([("2", 3), ("10", 3), ("9", 5), ("1", 1)], "id string, degree long")
+    assert rows(profile.order_by_degree(degrees), "id") == [("9",), ("10",), ("2",), ("1",)]
