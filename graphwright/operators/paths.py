@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphwright.operators.positions import number_rows
-from graphwright.session import cut_lineage, list_names, path_exists
+from graphwright.session import commit_attempt, committed_units, cut_lineage
 
 PATH_COLUMNS = ("src", "dst", "hops")
 
@@ -99,16 +99,17 @@ _PAIR_SCHEMA = T.StructType(
 )
 
 
-def _level_path(state_dir: str, hops: int) -> str:
-    return f"{state_dir}/hops={hops:03d}"
+def _level_name(hops: int) -> str:
+    return f"hops={hops:03d}"
 
 
-def _done_levels(spark, state_dir: str) -> list[int]:
-    done = []
-    for name in list_names(spark, state_dir):
-        if name.startswith("hops=") and path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            done.append(int(name[len("hops="):]))
-    return sorted(done)
+def saved_levels(spark, state_dir: str) -> dict[int, str]:
+    """``{hops: path}`` of the distance levels committed under ``state_dir``."""
+    return {
+        int(name[len("hops="):]): path
+        for name, path in committed_units(spark, state_dir).items()
+        if name.startswith("hops=")
+    }
 
 
 def distance_levels(edges: DataFrame, max_hops: int | None = 8, state_dir: str | None = None) -> DataFrame:
@@ -123,22 +124,22 @@ def distance_levels(edges: DataFrame, max_hops: int | None = 8, state_dir: str |
     levels: dict[int, DataFrame] = {}
     start = 1
     if state_dir is not None:
-        done = _done_levels(spark, state_dir)
-        # resume needs two consecutive finished levels (or level 1 alone)
+        saved = saved_levels(spark, state_dir)
+        done = sorted(saved)
+        # resume needs consecutive finished levels from 1
         while done and done != list(range(1, done[-1] + 1)):
             done.pop()
+        previous = {h: spark.read.schema(_PAIR_SCHEMA).parquet(saved[h]) for h in done}
         for h in done[-2:]:
-            levels[h] = spark.read.schema(_PAIR_SCHEMA).parquet(_level_path(state_dir, h))
+            levels[h] = previous[h]
         start = done[-1] + 1 if done else 1
-        previous = {h: spark.read.schema(_PAIR_SCHEMA).parquet(_level_path(state_dir, h)) for h in done}
     else:
         previous = {}
 
     def save(h: int, df: DataFrame) -> DataFrame:
         if state_dir is None:
             return cut_lineage(df)
-        df.write.mode("overwrite").parquet(_level_path(state_dir, h))
-        return spark.read.schema(_PAIR_SCHEMA).parquet(_level_path(state_dir, h))
+        return spark.read.schema(_PAIR_SCHEMA).parquet(commit_attempt(df, state_dir, _level_name(h)))
 
     h = start
     while max_hops is None or h <= max_hops:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphwright.operators.positions import number_rows
-from graphwright.session import cut_lineage, list_names, path_exists, read_small_text, write_small_text
+from graphwright.session import commit_attempt, committed_units, cut_lineage, read_small_text, write_small_text
 
 RANK_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType(), False), T.StructField("rank", T.DoubleType(), False)]
@@ -120,16 +120,16 @@ def _round(weights: DataFrame, ranks: DataFrame, n: int, beta: float | None) ->
     return sums.select("id", (F.col("s") * F.lit(beta) + F.lit((1.0 - beta) / n)).alias("rank"))
 
 
-_ROUND_DIR = re.compile(r"^round=(\d+)$")
+_ROUND = re.compile(r"^round=(\d+)$")
+
+
+def _round_name(i: int) -> str:
+    return f"round={i:05d}"
 
 
 def saved_rounds(spark, state_dir: str) -> list[int]:
-    """Rounds fully written under ``state_dir`` (those with a _SUCCESS marker)."""
-    found = []
-    for name in list_names(spark, state_dir):
-        m = _ROUND_DIR.match(name)
-        if m and path_exists(spark, f"{state_dir}/{name}/_SUCCESS"):
-            found.append(int(m.group(1)))
+    """Rounds whose ranks are committed under ``state_dir``."""
+    found = [int(m.group(1)) for m in map(_ROUND.match, committed_units(spark, state_dir)) if m]
     return sorted(found)
 
 
@@ -169,7 +169,7 @@ def pagerank_rounds(
         done = [r for r in saved_rounds(spark, state_dir) if r <= iterations]
         if done:
             start = done[-1]
-            ranks = spark.read.schema(RANK_SCHEMA).parquet(f"{state_dir}/round={start:05d}")
+            ranks = spark.read.schema(RANK_SCHEMA).parquet(committed_units(spark, state_dir)[_round_name(start)])
     if ranks is None:
         ranks = _seed(links, n)
     materialized = True
@@ -177,8 +177,7 @@ def pagerank_rounds(
         ranks = _round(weights, ranks, n, beta)
         materialized = False
         if state_dir is not None:
-            target = f"{state_dir}/round={i:05d}"
-            ranks.write.mode("overwrite").parquet(target)
+            target = commit_attempt(ranks, state_dir, _round_name(i))
             ranks = spark.read.schema(RANK_SCHEMA).parquet(target)
             materialized = True
         elif on_round is not None or i % checkpoint_every == 0:

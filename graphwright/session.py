@@ -101,3 +101,32 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def commit_attempt(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new attempt of the unit ``name`` under ``root``; return its path.
+
+    Every attempt gets a fresh folder and, once fully written, a fresh commit
+    marker ``_commits/<name>@<attempt>``. Nothing is overwritten or removed,
+    so a rerun or a replayed batch never touches output of an earlier run; a
+    half-written attempt simply has no marker.
+    """
+    attempt = f"{name}.attempt-{uuid.uuid4().hex[:12]}"
+    path = f"{root.rstrip('/')}/{attempt}"
+    df.write.mode("error").parquet(path)
+    write_small_text(df.sparkSession, f"{root.rstrip('/')}/_commits/{name}@{attempt}", "")
+    return path
+
+
+def committed_units(spark: SparkSession, root: str) -> dict[str, str]:
+    """``{unit name: path of its committed attempt}`` under ``root``.
+
+    Attempts of one unit hold the same data; the last marker in name order is
+    used.
+    """
+    found: dict[str, str] = {}
+    for marker in sorted(list_names(spark, f"{root.rstrip('/')}/_commits")):
+        if "@" in marker:
+            name, attempt = marker.split("@", 1)
+            found[name] = f"{root.rstrip('/')}/{attempt}"
+    return found

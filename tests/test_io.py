@@ -100,7 +100,9 @@ def test_distance_job_resumes_from_saved_rounds(spark, tmp_path):
     # a second run with a higher limit continues after round 4
     second = jobs.distances_job(spark, str(src), str(tmp_path / "p2"), str(tmp_path / "h2"), 8, state)
     assert second["histogram"][-1] == (8, 3)
-    assert sorted(os.listdir(state)) == [f"hops={h:03d}" for h in range(1, 9)]
+    from graphwright.operators.paths import saved_levels
+
+    assert sorted(saved_levels(spark, state)) == list(range(1, 9))
 
 
 def test_triangle_job_from_saved_wedges(spark, tmp_path):
