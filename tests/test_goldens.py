@@ -139,6 +139,7 @@ def test_source_on_two_lines(spark):
 
 
 def test_messy_text(spark):
+    # made-up messy lines: a comment, a blank line, a tab, a third field, a double space, a leading zero
     lines = lines_df(spark, "# demo graph\n1 2\n\n2\t3\n3 4 99\n4  5\n01 1")
     assert profile.count_lines(lines).first()[0] == 7
     assert profile.count_distinct_tokens(lines).first()[0] == 10

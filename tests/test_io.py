@@ -128,6 +128,7 @@ def test_pagerank_job_writes_one_ordered_file(spark, tmp_path):
 
 
 def test_parse_job_fails_by_default_and_quarantines(spark, tmp_path):
+    # made-up edge file with one deliberately malformed line
     write(str(tmp_path / "e" / "e.txt"), "1 2\nlonely\n3 4\n")
     with pytest.raises(Exception):
         jobs.parse_edges_job(spark, str(tmp_path / "e"), str(tmp_path / "strict"))
