@@ -94,10 +94,15 @@ def rank_by_degree(degrees: DataFrame) -> DataFrame:
 
 
 def degree_rankings(edges: DataFrame) -> DataFrame:
-    """``(direction, id, degree, position)`` for 'out' and 'in' degrees."""
-    out_ranked = rank_by_degree(out_degrees(edges)).select(F.lit("out").alias("direction"), "id", "degree", "position")
-    in_ranked = rank_by_degree(in_degrees(edges)).select(F.lit("in").alias("direction"), "id", "degree", "position")
-    return out_ranked.unionByName(in_ranked)
+    """``(direction, id, degree, position)`` for 'out' and 'in' degrees.
+
+    Both directions are numbered by one distributed sort; positions restart
+    for each direction.
+    """
+    both = out_degrees(edges).select(F.lit("out").alias("direction"), "id", "degree").unionByName(
+        in_degrees(edges).select(F.lit("in").alias("direction"), "id", "degree")
+    )
+    return number_rows(both, degree_order(), within="direction").select("direction", "id", "degree", "position")
 
 
 def top_in_degrees(edges: DataFrame, k: int = 100) -> DataFrame:

@@ -111,3 +111,19 @@ def test_results_do_not_depend_on_partitions(spark):
         assert motifs.triangle_total(df).first()[0] == motifs.triangle_total(base).first()[0]
         ranked = profile.rank_by_degree(profile.in_degrees(df)).orderBy("position").collect()
         assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
+
+
+def test_grouped_positions_restart_per_group(spark):
+    from pyspark.sql import functions as F
+
+    from graphwright.operators.positions import number_rows
+
+    base = spark.range(500).select(
+        (F.col("id") % 3).cast("string").alias("g"), ((F.col("id") * 37) % 101).alias("v"), F.col("id")
+    )
+    for n in (1, 4, 9):
+        got = number_rows(base.repartition(n), [F.col("v").desc(), F.col("id")], within="g").collect()
+        for g in ("0", "1", "2"):
+            rows = sorted((r for r in got if r["g"] == g), key=lambda r: r["position"])
+            assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+            assert [(r["v"], r["id"]) for r in rows] == sorted(((r["v"], r["id"]) for r in rows), key=lambda t: (-t[0], t[1]))
