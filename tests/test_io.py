@@ -152,3 +152,17 @@ def test_command_line_jobs(spark, tmp_path):
     spark.createDataFrame([("x", "1: 2"), ("x", "2:")], "file_name string, value string").write.parquet(str(lines))
     out = jobs.run(spark, ["--format", "parquet", "parse-links", str(lines), str(tmp_path / "l"), "--quarantine", str(tmp_path / "q")])
     assert out == {"malformed": 1}
+
+
+def test_strict_link_parsing_and_corrupt_records_fail(spark, tmp_path):
+    from graphwright.sources.links import parse_links
+
+    # made-up link lines; the second has no targets
+    lines = spark.createDataFrame([("l.txt", "1: 2 3"), ("l.txt", "2: ")], "file_name string, value string")
+    with pytest.raises(Exception, match="no_targets"):
+        parse_links(lines, "raise").collect()
+    assert parse_links(lines, "drop").count() == 1
+    # a saved record with a non-integer hop count must not read back silently
+    write(str(tmp_path / "bad" / "part-0.txt"), "1\t2\tx\n")
+    with pytest.raises(Exception):
+        read_records(spark, str(tmp_path / "bad"), DISTANCE_SCHEMA).collect()
