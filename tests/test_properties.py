@@ -127,3 +127,31 @@ def test_grouped_positions_restart_per_group(spark):
             rows = sorted((r for r in got if r["g"] == g), key=lambda r: r["position"])
             assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
             assert [(r["v"], r["id"]) for r in rows] == sorted(((r["v"], r["id"]) for r in rows), key=lambda t: (-t[0], t[1]))
+
+
+def _python_pair(a: str, b: str) -> tuple[str, str]:
+    import re
+
+    def as_int(x):
+        return int(x) if re.fullmatch(r"[+-]?[0-9]+", x) else None
+
+    x, y = as_int(a), as_int(b)
+    if x is not None and y is not None and x != y:
+        return (a, b) if x < y else (b, a)
+    # UTF-8 byte order equals code-point order
+    return (a, b) if a <= b else (b, a)
+
+
+NUMERIC_IDS = st.one_of(
+    st.integers(min_value=-(10**45), max_value=10**45).map(str),
+    st.tuples(st.sampled_from(["", "0", "00", "+", "-", "-0"]), st.integers(0, 10**20)).map(lambda t: t[0] + str(t[1])),
+    st.sampled_from(["#", "shard", "user_mó3000772192", "16777216", "16777217", "1e5", "1.0"]),
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(NUMERIC_IDS, NUMERIC_IDS), min_size=1, max_size=30))
+def test_numeric_pair_order_matches_python(spark, pairs):
+    df = spark.createDataFrame(pairs, "src string, dst string")
+    got = [tuple(r) for r in profile.canonical_pairs(df, "numeric").collect()]
+    assert sorted(got) == sorted(_python_pair(a, b) for a, b in pairs)
