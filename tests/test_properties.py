@@ -155,3 +155,25 @@ def test_numeric_pair_order_matches_python(spark, pairs):
     df = spark.createDataFrame(pairs, "src string, dst string")
     got = [tuple(r) for r in profile.canonical_pairs(df, "numeric").collect()]
     assert sorted(got) == sorted(_python_pair(a, b) for a, b in pairs)
+
+
+@SETTINGS
+@given(
+    st.dictionaries(
+        st.sampled_from(["t/a.txt", "t/b.txt", "t/c-0.txt", "t/ä.txt", "t/B.txt"]),
+        st.tuples(st.integers(1, 40), st.booleans(), st.integers(1, 5)),
+        min_size=1,
+        max_size=5,
+    )
+)
+def test_title_ids_follow_file_then_line_order(spark, files):
+    from graphwright.sources.titles import number_titles
+
+    rows = []
+    for name, (count, gaps, step) in files.items():
+        numbers = [1 + i * (step if gaps else 1) for i in range(count)]
+        rows += [(name, n, f"{name}:{n}") for n in numbers]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+    got = {r["title"]: r["id"] for r in number_titles(df).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert got == {r[2]: str(i + 1) for i, r in enumerate(ordered)}
