@@ -108,7 +108,7 @@ def totals_of(keys: np.ndarray, answers: pa.Table, buckets: int) -> np.ndarray:
     for bucket, raw in zip(answers["bucket"].to_pylist(), answers["totals"]):
         i, j = at[bucket], at[bucket + 1]
         data = raw.as_py()
-        out[i:j] = np.frombuffer(data, np.uint64 if len(data) == 8 * (j - i) else np.uint32)
+        out[i:j] = np.frombuffer(data, f"u{len(data) // (j - i)}")
     return out
 
 
@@ -120,3 +120,41 @@ def with_totals(
     return blocked.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def count_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Like ``count_keys``, in a tenth of the space: (block, bucket, totals), each total one byte, 255 for more.
+
+    Keys travel as the 32 bits that follow their bucket's, so two keys may rarely
+    share a total. Totals are thus never too low, which suits filters.
+    """
+    width = np.uint64(buckets.bit_length() - 1)
+
+    def send(table: pa.Table) -> pa.Table:
+        keys, weights = keys_of(table)
+        at = split_keys(keys, buckets)
+        short = (keys << width >> np.uint64(32)).astype(np.uint32)
+        weights = np.minimum(weights, 255).astype(np.uint8)
+        rows = [(b, short[i:j].tobytes(), weights[i:j].tobytes()) for b, (i, j) in enumerate(zip(at[:-1], at[1:])) if j > i]
+        return pa.table(
+            {
+                "block": pa.array([table["block"][0].as_py()] * len(rows), pa.int32()),
+                "bucket": pa.array([r[0] for r in rows], pa.int32()),
+                "keys": pa.array([r[1] for r in rows], pa.binary()),
+                "weights": pa.array([r[2] for r in rows], pa.binary()),
+            }
+        )
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["keys"]])
+        weights = np.concatenate([np.frombuffer(x.as_py(), np.uint8) for x in table["weights"]])
+        stops = np.cumsum([len(x.as_py()) for x in table["weights"]])
+        order = np.argsort(keys)
+        ordered = keys[order]
+        new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+        total = np.minimum(np.add.reduceat(weights[order].astype(np.int64), np.flatnonzero(new)), 255).astype(np.uint8)
+        each = np.empty(len(keys), np.uint8)
+        each[order] = total[np.cumsum(new) - 1]
+        totals = [each[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops)]
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(totals, pa.binary())})
+
+    sent = blocked.groupBy("block").applyInArrow(send, "block int, bucket int, keys binary, weights binary")
+    return sent.groupBy("bucket").applyInArrow(add, "block int, bucket int, totals binary")
