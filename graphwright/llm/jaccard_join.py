@@ -243,10 +243,14 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that ``near_copies`` links to a document with a smaller id."""
-    dropped = near_copies(docs, doc_id, text).where("doc_id != component_id").select(F.col("doc_id").alias("__id")).distinct()
-    dropped = cut_lineage(dropped)
-    return docs.join(dropped, F.col(f"`{doc_id}`") == F.col("__id"), "left_anti")
+    """One row of ``docs`` for each group that ``near_copies`` finds, all columns unchanged.
+
+    Rows are told apart by a hash of id and text, so documents that share an id
+    are judged each by its own text; which of a group stays is fixed by that hash.
+    """
+    rows = docs.withColumn("__row", F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")))
+    dropped = near_copies(rows, "__row", text).where("doc_id != component_id").select(F.col("doc_id").alias("__row")).distinct()
+    return rows.join(cut_lineage(dropped), "__row", "left_anti").drop("__row")
 
 
 def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -158,3 +158,34 @@ def count_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table]
 
     sent = blocked.groupBy("block").applyInArrow(send, "block int, bucket int, keys binary, weights binary")
     return sent.groupBy("bucket").applyInArrow(add, "block int, bucket int, totals binary")
+
+
+def first_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """Who holds each key: (block, bucket, totals), each total twice the smallest holder, plus 1 if there is another.
+
+    ``keys_of`` gives a block's sorted distinct keys with the smallest and the
+    largest of their holders (integers below 2^62).
+    """
+
+    def send(table: pa.Table) -> pa.Table:
+        keys, low, high = keys_of(table)
+        at = split_keys(keys, buckets)
+        spans = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(at[:-1], at[1:])) if j > i]
+        columns = {n: pa.array([x[s].tobytes() for _, s in spans], pa.binary()) for n, x in (("keys", keys), ("low", low), ("high", high))}
+        block = pa.array([table["block"][0].as_py()] * len(spans), pa.int32())
+        return pa.table({"block": block, "bucket": pa.array([b for b, _ in spans], pa.int32())} | columns)
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, low, high = (np.frombuffer(b"".join(x.as_py() for x in table[c]), t) for c, t in (("keys", "u8"), ("low", "i8"), ("high", "i8")))
+        stops = np.cumsum([len(x.as_py()) // 8 for x in table["keys"]])
+        order = np.argsort(keys)
+        new = np.concatenate(([True], np.diff(keys[order]) != 0))
+        at = np.flatnonzero(new)
+        least, most = np.minimum.reduceat(low[order], at), np.maximum.reduceat(high[order], at)
+        each = np.empty(len(keys), np.int64)
+        each[order] = (2 * least + (least != most))[np.cumsum(new) - 1]
+        totals = [each[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops)]
+        return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(totals, pa.binary())})
+
+    sent = blocked.groupBy("block").applyInArrow(send, "block int, bucket int, keys binary, low binary, high binary")
+    return sent.groupBy("bucket").applyInArrow(add, "block int, bucket int, totals binary")

@@ -33,25 +33,12 @@ def token_strings(definition: str) -> tuple[np.ndarray, np.ndarray]:
     return raw, digits
 
 
-def encode_documents(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: its id and ``token_ids``, an empty list for a null or empty text."""
-
-    def run(texts: pa.Array) -> dict[str, object]:
-        ids, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-        for part in text_runs(texts.fill_null("").to_pylist()):
-            coded, begin = splitter(definition).encode(part)
-            ids.append(coded)
-            sizes.append(np.diff(begin))
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return {"token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids))}
-
-    return with_text_columns(docs, text, "token_ids array<int>", run, (doc_id,))
-
-
-def round_trip(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def round_trip(
+    docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text", with_ids: bool = False
+) -> DataFrame:
     """Encode each whole text and decode its ids; one row per document.
 
-    Returns the id, n_tokens, and SHA-256 digests of the decimal ids joined by
+    Returns the id, on demand the token_ids themselves, n_tokens, and SHA-256 digests of the decimal ids joined by
     commas and of the decoded text. Null counts as the empty text, which has no
     tokens. The ids equal those of the tokenizers library, special tokens
     written in a text included.
@@ -59,18 +46,21 @@ def round_trip(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: s
 
     def run(texts: pa.Array) -> dict[str, list]:
         raw, digits = token_strings(definition)
-        out: dict[str, list] = {"n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
+        out: dict[str, list] = {"token_ids": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
         for part in text_runs(texts.fill_null("").to_pylist()):
             ids, begin = splitter(definition).encode(part)
             for a, b in zip(begin[:-1].tolist(), begin[1:].tolist()):
                 own = ids[a:b]
                 decoded = b"".join(raw[own].tolist())
+                if with_ids:
+                    out["token_ids"].append(own)
                 out["n_tokens"].append(b - a)
                 out["ids_sha256"].append(hashlib.sha256(b"".join(digits[own].tolist())[:-1]).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded.decode("utf-8", "replace").encode()).hexdigest())
         return out
 
-    return with_text_columns(docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", run, (doc_id,))
+    schema = "token_ids array<int>, " * with_ids + "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return with_text_columns(docs, text, schema, run, (doc_id,))
 
 
 def token_round_trip_report(spark: SparkSession, folder: str) -> DataFrame:
