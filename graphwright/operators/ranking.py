@@ -350,7 +350,8 @@ def dead_end_targets(links: DataFrame) -> DataFrame:
 def pages_without_inlinks(links: DataFrame, titles: DataFrame) -> DataFrame:
     """``(id, title)``: sources that no link row targets (title may be null)."""
     sources = links.select(F.col("src").alias("id")).distinct()
-    targets = links.select(F.explode("targets").alias("id"))
+    # distinct, so a popular page reaches the join as one row
+    targets = links.select(F.explode("targets").alias("id")).distinct()
     return sources.join(targets, "id", "left_anti").join(titles, "id", "left").select("id", "title")
 
 
@@ -385,14 +386,14 @@ def ranking_lines(ranked: DataFrame) -> DataFrame:
 def write_ranking(ranked: DataFrame, path: str, suffix: str = "", mode: str = "error") -> str:
     """Write one ordered text file of ``(id,(rank,title))`` lines to ``path + suffix``.
 
-    The ranking is sorted by a distributed sort; only the final file is
-    written by one task, as a single ordered file requires.
+    One ordered file needs one task, which sorts the finished lines as it
+    writes them; the ranking itself is computed by all.
     """
     target = path + suffix
     (
         ranking_lines(ranked)
-        .orderBy("position")
-        .coalesce(1)
+        .repartition(1)
+        .sortWithinPartitions("position")
         .select("line")
         .write.mode(mode)
         .text(target)

@@ -71,15 +71,15 @@ def degrees_job(spark, src: str, out_degrees: str, in_degrees: str, fmt: str = "
     edges, skipped = _tolerant_edges(load_lines(spark, src, fmt))
     for degrees, out in ((profile.out_degrees(edges), out_degrees), (profile.in_degrees(edges), in_degrees)):
         ranked = profile.rank_by_degree(degrees)
-        write_records(ranked.orderBy("position").coalesce(1).select("id", "degree"), out)
+        write_records(ranked.orderBy("position").select("id", "degree"), out)
     return {"malformed": skipped}
 
 
 def friends_job(spark, src: str, out: str, fmt: str = "text") -> dict:
-    """Write the friend pairs sorted by a, then b, as ``a<TAB>b`` lines in one file."""
+    """Write the friend pairs sorted by a, then b, as ``a<TAB>b`` lines in ordered part files."""
     edges, skipped = _tolerant_edges(load_lines(spark, src, fmt))
     pairs = profile.friend_pairs(edges).orderBy("a", "b")
-    write_records(pairs.coalesce(1), out)
+    write_records(pairs, out)
     return {"malformed": skipped}
 
 

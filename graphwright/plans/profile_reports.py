@@ -6,9 +6,11 @@ Each function takes a session and a data folder and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from graphwright.operators import profile, sketches
+from graphwright.operators import components, profile, sketches
 from graphwright.plans import tables
+from graphwright.session import cut_lineage
 from graphwright.sources.edges import malformed_edge_lines as _malformed, parse_edges
 
 
@@ -115,3 +117,10 @@ def approx_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_hitter_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Targets holding at least 1% of all follow edges."""
     return sketches.heavy_hitters(tables.follow_edges(spark, folder), 0.01)
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Component of every vertex of the undirected follow graph, and how many vertices it holds."""
+    found = components.connected_components(tables.follow_edges(spark, folder))
+    sizes = cut_lineage(found.groupBy("component").agg(F.count("*").alias("vertices")))
+    return found.join(sizes, "component").select("id", "component", "vertices")

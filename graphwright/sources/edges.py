@@ -24,21 +24,14 @@ def parse_edges(lines: DataFrame, on_malformed: str = "raise") -> DataFrame:
         raise ValueError(f"on_malformed must be one of {MALFORMED_MODES}")
     src = first_token("value")
     dst = second_token("value")
-    if on_malformed == "raise":
-        checked = F.when(
-            src == "",
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed edge line (fewer than two tokens) in "),
-                    F.col("file_name"),
-                    F.lit(": "),
-                    F.col("value"),
-                )
-            ),
-        ).otherwise(src)
-        return lines.select(checked.alias("src"), dst.alias("dst"), F.col("file_name"))
     parsed = lines.select(src.alias("src"), dst.alias("dst"), F.col("file_name"))
-    return parsed.where(F.col("src") != "")
+    if on_malformed == "drop":
+        return parsed.where(F.col("src") != "")
+    message = F.concat(F.lit("malformed edge line (fewer than two tokens) in "), F.col("file_name"), F.lit(": "), F.col("value"))
+    # a filter stays in the plan even when no column is read, so counting fails too
+    return lines.where(F.when(src == "", F.raise_error(message).cast("boolean")).otherwise(F.lit(True))).select(
+        src.alias("src"), dst.alias("dst"), F.col("file_name")
+    )
 
 
 def edges_of(lines: DataFrame) -> DataFrame:

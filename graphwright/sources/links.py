@@ -40,21 +40,12 @@ def parse_links(lines: DataFrame, on_malformed: str = "raise") -> DataFrame:
     _, src, targets = _parts()
     reason = _reason()
     if on_malformed == "raise":
-        src = F.when(
-            reason.isNotNull(),
-            F.raise_error(
-                F.concat(
-                    F.lit("malformed link line ("),
-                    reason,
-                    F.lit(") in "),
-                    F.col("file_name"),
-                    F.lit(": "),
-                    F.col("value"),
-                )
-            ),
-        ).otherwise(src)
-        return lines.select(src.alias("src"), targets.alias("targets"))
-    return lines.where(reason.isNull()).select(src.alias("src"), targets.alias("targets"))
+        message = F.concat(F.lit("malformed link line ("), reason, F.lit(") in "), F.col("file_name"), F.lit(": "), F.col("value"))
+        # a filter stays in the plan even when no column is read, so counting fails too
+        valid = lines.where(F.when(reason.isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    else:
+        valid = lines.where(reason.isNull())
+    return valid.select(src.alias("src"), targets.alias("targets"))
 
 
 def links_of(lines: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def test_distinct_estimates(spark, folder):
 def test_triangle_estimate_with_sampling(spark, odd_dir):
     edges = tables.follow_edges(spark, odd_dir)
     exact = motifs.triangle_total(edges).first()[0]
-    estimate = motifs.approx_triangle_total(edges, checked_pairs=200_000).first()[0]
+    estimate = motifs.approx_triangle_total(edges, rate=0.5).first()[0]
     assert rel(estimate, exact) <= 0.05
 
 
