@@ -22,12 +22,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphwright.operators.positions import number_rows
-from graphwright.session import commit_attempt, committed_units, cut_lineage
+from graphwright.session import claim_state, commit_attempt, committed_units, cut_lineage, rows_identity
 
 PATH_COLUMNS = ("src", "dst", "hops")
 
@@ -116,7 +117,10 @@ def distance_levels(edges: DataFrame, max_hops: int | None = 8, state_dir: str |
     """``(src, dst, hops)``: every ordered pair of different ids within the limit.
 
     Both directions of each pair are present, at their shortest distance.
-    ``max_hops=None`` runs until no new pair appears.
+    ``max_hops=None`` runs until no new pair appears. The number of pairs grows
+    with the square of a component's size. With ``state_dir``, each finished
+    level is saved there and a rerun continues after the last one; saved levels
+    beyond the limit are left out, and levels of other edges are an error.
     """
     spark = edges.sparkSession
     adj = cut_lineage(simple_adjacency(edges))
@@ -124,8 +128,9 @@ def distance_levels(edges: DataFrame, max_hops: int | None = 8, state_dir: str |
     levels: dict[int, DataFrame] = {}
     start = 1
     if state_dir is not None:
+        claim_state(spark, state_dir, {"neighbours": rows_identity(adj)[1]})
         saved = saved_levels(spark, state_dir)
-        done = sorted(saved)
+        done = sorted(h for h in saved if max_hops is None or h <= max_hops)
         # resume needs consecutive finished levels from 1
         while done and done != list(range(1, done[-1] + 1)):
             done.pop()
@@ -184,10 +189,31 @@ def shortest_paths(edges: DataFrame, max_hops: int | None = 8, state_dir: str |
     return pairs.select(F.col("src").alias("a"), F.col("dst").alias("b"), "hops").unionByName(loops)
 
 
+#: Partitions that the neighbours of one vertex are dealt to.
+NEIGHBOUR_PARTS = 8
+
+
+def _dealt_adjacency(edges: DataFrame) -> DataFrame:
+    """``(src, part, dst)`` kept in memory, hash-partitioned by source and part of its neighbours."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        simple_adjacency(edges)
+        .withColumn("part", F.pmod(F.xxhash64("dst"), F.lit(NEIGHBOUR_PARTS)))
+        .repartition(partitions, "src", "part")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
 def distances_from(edges: DataFrame, source: str, max_hops: int | None = 8) -> DataFrame:
-    """``(id, hops)``: undirected hop distance from ``source`` to each reached id."""
+    """``(id, hops)``: undirected hop distance from ``source`` to each reached id.
+
+    The neighbours are partitioned once; each hop only sends the ids reached
+    last to them. A hub's neighbours lie in several partitions, so every
+    reached id goes to all parts of its neighbours.
+    """
     spark = edges.sparkSession
-    adj = cut_lineage(simple_adjacency(edges))
+    adj = _dealt_adjacency(edges)
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(NEIGHBOUR_PARTS - 1).cast("long")))
     levels: dict[int, DataFrame] = {0: spark.createDataFrame([(source,)], "id string")}
     found = []
     h = 1
@@ -195,7 +221,8 @@ def distances_from(edges: DataFrame, source: str, max_hops: int | None = 8) -> D
         frontier = levels[h - 1]
         seen = levels[h - 1] if h < 2 else levels[h - 1].unionByName(levels[h - 2])
         reached = (
-            frontier.join(adj, frontier["id"] == adj["src"])
+            frontier.select(F.col("id").alias("src"), parts.alias("part"))
+            .join(adj, ["src", "part"])
             .select(F.col("dst").alias("id"))
             .distinct()
             .join(seen, "id", "left_anti")
@@ -207,6 +234,7 @@ def distances_from(edges: DataFrame, source: str, max_hops: int | None = 8) -> D
         levels.pop(h - 2, None)
         found.append(reached.withColumn("hops", F.lit(h)))
         h += 1
+    adj.unpersist()
     if not found:
         return spark.createDataFrame([], "id string, hops int")
     return union_paths(*found).select("id", F.col("hops").cast("int").alias("hops"))

@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from graphwright.functions.order import integer_parts, numeric_first_from_parts
 from graphwright.functions.text import node_tokens
 from graphwright.operators.positions import number_rows
+from graphwright.sources.records import write_records
 
 
 def count_edges(lines: DataFrame) -> DataFrame:
@@ -105,6 +106,11 @@ def degree_rankings(edges: DataFrame) -> DataFrame:
     return number_rows(both, degree_order(), within="direction").select("direction", "id", "degree", "position")
 
 
+def write_degree_ranking(degrees: DataFrame, path: str) -> None:
+    """Write ``id<TAB>degree`` lines in degree order; the files follow each other by name."""
+    write_records(order_by_degree(degrees).select("id", "degree"), path)
+
+
 def top_in_degrees(edges: DataFrame, k: int = 100) -> DataFrame:
     """``(position, id, degree)``: the ``k`` most-followed vertices.
 

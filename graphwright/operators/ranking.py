@@ -23,7 +23,6 @@ resumes from its last saved round.
 
 from __future__ import annotations
 
-import json
 import re
 
 from pyspark import StorageLevel
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from graphwright.operators.positions import number_rows
-from graphwright.session import commit_attempt, committed_units, cut_lineage, read_small_text, write_small_text
+from graphwright.session import claim_state, commit_attempt, committed_units, cut_lineage, rows_identity
 
 RANK_SCHEMA = T.StructType(
     [T.StructField("id", T.StringType(), False), T.StructField("rank", T.DoubleType(), False)]
@@ -133,17 +132,6 @@ def saved_rounds(spark, state_dir: str) -> list[int]:
     return sorted(found)
 
 
-def check_state_params(spark, state_dir: str, params: dict) -> None:
-    """Refuse to resume from a state folder written with other parameters."""
-    marker = f"{state_dir}/params.json"
-    saved = read_small_text(spark, marker)
-    if saved is not None:
-        if json.loads(saved) != params:
-            raise ValueError(f"{state_dir} holds state of another run: {saved} != {params}")
-    else:
-        write_small_text(spark, marker, json.dumps(params, sort_keys=True))
-
-
 def pagerank_rounds(
     links: DataFrame,
     iterations: int = 25,
@@ -156,23 +144,28 @@ def pagerank_rounds(
 
     ``on_round(i, ranks)`` is called after each round with the ranks of
     round ``i`` (used for per-round traces). With ``state_dir``, every round
-    is saved there as Parquet and a rerun resumes after the last saved round.
+    is saved there as Parquet and a rerun resumes after the last saved round
+    that ``iterations`` allows. State of other links or another ``beta`` is an
+    error. The links are parsed once: the count, the weights and the first
+    ranks read the same kept rows.
     """
     spark = links.sparkSession
-    n = link_count(links)
+    links = links.select("src", "targets").persist(StorageLevel.MEMORY_AND_DISK)
+    n, identity = rows_identity(links) if state_dir is not None else (link_count(links), None)
     if n == 0:
+        links.unpersist()
         return spark.createDataFrame([], RANK_SCHEMA)
     weights = partitioned_weights(links)
     start, ranks = 0, None
     if state_dir is not None:
-        check_state_params(spark, state_dir, {"iterations": iterations, "beta": beta, "links": n})
+        claim_state(spark, state_dir, {"beta": beta, "links": identity})
         done = [r for r in saved_rounds(spark, state_dir) if r <= iterations]
         if done:
             start = done[-1]
             ranks = spark.read.schema(RANK_SCHEMA).parquet(committed_units(spark, state_dir)[_round_name(start)])
     if ranks is None:
         ranks = _seed(links, n)
-    materialized = True
+    materialized = start > 0
     for i in range(start + 1, iterations + 1):
         ranks = _round(weights, ranks, n, beta)
         materialized = False
@@ -189,6 +182,7 @@ def pagerank_rounds(
         # the result must not depend on the cached edge table released below
         ranks = cut_lineage(ranks)
     weights.unpersist()
+    links.unpersist()
     return ranks
 
 
@@ -210,10 +204,8 @@ def round_totals(links: DataFrame, iterations: int = 25, beta: float | None = No
         row = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
         trace.append((i, int(row[0]), float(row[1] or 0.0)))
 
-    if link_count(links) == 0:
-        return [(i, 0, 0.0) for i in range(1, iterations + 1)]
     pagerank_rounds(links, iterations, beta, on_round=record)
-    return trace
+    return trace or [(i, 0, 0.0) for i in range(1, iterations + 1)]
 
 
 def mass_conserving_pagerank(links: DataFrame, damping: float = 0.85, iterations: int = 25) -> DataFrame:

@@ -70,8 +70,7 @@ def degrees_job(spark, src: str, out_degrees: str, in_degrees: str, fmt: str = "
     """Write the out-degree and in-degree rankings as ordered ``id<TAB>degree`` lines."""
     edges, skipped = _tolerant_edges(load_lines(spark, src, fmt))
     for degrees, out in ((profile.out_degrees(edges), out_degrees), (profile.in_degrees(edges), in_degrees)):
-        ranked = profile.rank_by_degree(degrees)
-        write_records(ranked.orderBy("position").select("id", "degree"), out)
+        profile.write_degree_ranking(degrees, out)
     return {"malformed": skipped}
 
 
@@ -117,7 +116,11 @@ def symmetrize_job(spark, src: str, out: str, fmt: str = "text") -> dict:
 def distances_job(
     spark, src: str, out_pairs: str, out_histogram: str, max_hops: int = 8, state: str | None = None, fmt: str = "text"
 ) -> dict:
-    """Write all-pairs distances and their histogram; ``state`` makes rounds resumable."""
+    """Write all-pairs distances and their histogram; ``state`` makes rounds resumable.
+
+    The output has a line for each pair of connected vertices within the limit,
+    so this is for small graphs.
+    """
     edges, skipped = _tolerant_edges(load_lines(spark, src, fmt))
     pairs = paths.shortest_paths(edges, max_hops, state)
     write_records(pairs, out_pairs)
@@ -159,7 +162,6 @@ def pagerank_job(
 ) -> dict:
     """Write one ordered ``(id,(rank,title))`` file; the taxed run appends ``_taxation``."""
     links, bad = split_link_lines(load_lines(spark, links_src, fmt))
-    links = links.persist()
     ranks = ranking.pagerank_rounds(links, iterations, beta if taxed else None, state_dir=state)
     ranked = ranking.rank_titled(ranking.attach_titles(ranks, load_titles(spark, titles_src, fmt)))
     target = ranking.write_ranking(ranked, out, "_taxation" if taxed else "")

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwright.operators import components, profile, sketches
+from graphwright.operators import components, cores, profile, sketches
 from graphwright.plans import tables
-from graphwright.session import cut_lineage
+from graphwright.session import cut_lineage, scratch_path
 from graphwright.sources.edges import malformed_edge_lines as _malformed, parse_edges
+from graphwright.sources.titles import read_titles
 
 
 def edge_line_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +60,25 @@ def degree_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return profile.degree_rankings(tables.follow_edges(spark, folder))
 
 
+def written_degree_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Both degree rankings written as text, read back line by line in file order."""
+    edges = tables.follow_edges(spark, folder)
+    base = scratch_path(spark, "degrees")
+    written = []
+    for direction, degrees in (("out", profile.out_degrees(edges)), ("in", profile.in_degrees(edges))):
+        profile.write_degree_ranking(degrees, f"{base}/{direction}")
+        lines = read_titles(spark, f"{base}/{direction}")
+        written.append(
+            lines.select(F.lit(direction).alias("direction"), F.col("id").cast("long").alias("position"), F.col("title").alias("line"))
+        )
+    return written[0].unionByName(written[1])
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Core number of every vertex: high for densely knit accounts, not for merely popular ones."""
+    return cores.core_numbers(tables.follow_edges(spark, folder))
+
+
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many vertices have each out-degree and each in-degree."""
     return profile.degree_distribution(tables.follow_edges(spark, folder))

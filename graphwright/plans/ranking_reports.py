@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwright.operators import ranking
+from graphwright.operators import hubs, ranking
 from graphwright.plans import tables
 from graphwright.sources.links import malformed_link_lines as _malformed, parse_links
 
@@ -157,3 +157,9 @@ def titled_in_link_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def mass_conserving_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Textbook PageRank whose ranks sum to 1 (dead ends and teleport spread)."""
     return ranking.mass_conserving_pagerank(tables.links(spark, folder), BETA, ROUNDS)
+
+
+def titled_hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Titled pages with their authority (linked from good hubs) and hub (linking to good authorities) scores."""
+    scores = hubs.hubs_and_authorities(tables.links(spark, folder), ROUNDS)
+    return scores.join(tables.titles(spark, folder), "id").select("id", "title", "authority", "hub")

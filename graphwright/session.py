@@ -8,10 +8,12 @@ a fresh private folder, so tests and laptops work without setup.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -103,6 +105,27 @@ def read_small_text(spark: SparkSession, path: str) -> str | None:
     return bytes(data).decode("utf-8")
 
 
+def rows_identity(df: DataFrame) -> tuple[int, str]:
+    """Row count of ``df`` and a digest of its rows that doesn't depend on their order."""
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))
+    count, total = df.agg(F.count(F.lit(1)), digest).first()
+    return count, f"{count}:{total or 0}"
+
+
+def claim_state(spark: SparkSession, state_dir: str, run: dict) -> None:
+    """Mark ``state_dir`` as holding the rounds of ``run``, or fail if it holds another run's.
+
+    ``run`` names all that decides what a round holds: the input's identity and
+    the parameters.
+    """
+    marker = f"{state_dir}/params.json"
+    saved = read_small_text(spark, marker)
+    if saved is None:
+        write_small_text(spark, marker, json.dumps(run, sort_keys=True))
+    elif json.loads(saved) != run:
+        raise ValueError(f"{state_dir} holds state of another run: {saved} != {run}")
+
+
 def commit_attempt(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new attempt of the unit ``name`` under ``root``; return its path.
 
