@@ -160,15 +160,18 @@ def count_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table]
     return sent.groupBy("bucket").applyInArrow(add, "block int, bucket int, totals binary")
 
 
-def first_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+def first_holders(
+    blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table, pa.Table], tuple[np.ndarray, np.ndarray, np.ndarray]], totals: DataFrame
+) -> DataFrame:
     """Who holds each key: (block, bucket, totals), each total twice the smallest holder, plus 1 if there is another.
 
     ``keys_of`` gives a block's sorted distinct keys with the smallest and the
-    largest of their holders (integers below 2^62).
+    largest of their holders (integers below 2^62), and may choose them by ``totals``
+    of other keys counted before.
     """
 
-    def send(table: pa.Table) -> pa.Table:
-        keys, low, high = keys_of(table)
+    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, low, high = keys_of(table, answers)
         at = split_keys(keys, buckets)
         spans = [(b, slice(i, j)) for b, (i, j) in enumerate(zip(at[:-1], at[1:])) if j > i]
         columns = {n: pa.array([x[s].tobytes() for _, s in spans], pa.binary()) for n, x in (("keys", keys), ("low", low), ("high", high))}
@@ -187,5 +190,5 @@ def first_holders(blocked: DataFrame, buckets: int, keys_of: Callable[[pa.Table]
         totals = [each[a:b].tobytes() for a, b in zip([0, *stops[:-1]], stops)]
         return pa.table({"block": table["block"], "bucket": table["bucket"], "totals": pa.array(totals, pa.binary())})
 
-    sent = blocked.groupBy("block").applyInArrow(send, "block int, bucket int, keys binary, low binary, high binary")
+    sent = with_totals(blocked, totals, send, "block int, bucket int, keys binary, low binary, high binary")
     return sent.groupBy("bucket").applyInArrow(add, "block int, bucket int, totals binary")

@@ -200,6 +200,20 @@ def test_repeated_passages(spark, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_are_found_whole(spark):
+    rng = random.Random(3)
+    first, later = {}, {}
+    for k in range(60):
+        passage = made_up(rng, 51) if k % 4 else "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(60))
+        own = [made_up(rng, rng.randint(5, 60)) for _ in range(4)]
+        first[k] = f"{own[0]} J1 {passage} K2 {own[1]}"
+        later[100 + k] = (f"{own[2]} 3. ", passage, f" .4 {own[3]}") if k % 3 else ("", passage, "")
+    values = [*first.items(), *((k, "".join(x)) for k, x in later.items())]
+    found = {r.doc_id: r for r in substring_dedup.repeated_passages(spark.createDataFrame(values, "doc_id long, text string")).collect()}
+    assert {k: found[k].kept_text for k in first} == first
+    assert {k: (found[k].passages, found[k].kept_text) for k in later} == {k: ([p], a + b) for k, (a, p, b) in later.items()}
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>x</p>'</script></head><body><nav>menu</nav><main><h1>A &amp; B</h1>"
