@@ -228,6 +228,15 @@ def test_main_text(spark):
     assert found[11] == "own text number 11 of this page stays here as it is"
 
 
+def test_wrappers_do_not_hide_an_article():
+    body = "<article><p>the text</p><div class='comments'><article>me too</article></div></article>"
+    wrappers = ["<div class='no-sidebar'>{}</div>", "<div class='has-header'>{}</div>", "<form id=f>{}</form>", "<div class='page search'><div>{}</div></div>"]
+    for wrapper in wrappers:
+        assert html_text.text_blocks(f"<body><nav>menu</nav>{wrapper.format(body)}<footer>f</footer></body>") == (["the text"], True)
+    assert html_text.text_blocks("<body><form><p>bare text</p></form><footer>f</footer></body>") == (["bare text"], False)
+    assert html_text.text_blocks("<body><nav><article>teaser</article></nav><main class='search'>found</main></body>") == (["found"], True)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
