@@ -237,6 +237,16 @@ def test_wrappers_do_not_hide_an_article():
     assert html_text.text_blocks("<body><nav><article>teaser</article></nav><main class='search'>found</main></body>") == (["found"], True)
 
 
+def test_runs_whose_keys_begin_alike_are_not_repeats(spark):
+    numbers = [str(k) for k in range(400_000)]
+    _, _, (keys,) = html_text._suffixes(pa.table({"url": ["https://a.example/"], "text": [" ".join(numbers)]}))
+    order = np.argsort(keys)
+    pair = order[np.flatnonzero(np.diff(keys[order] >> np.uint64(32)) == 0)[0] :][:2]
+    pages = [(k, "https://a.example/", f"<p>{' '.join(numbers[at : at + 8])}</p><p>end of page {k}</p>") for k, at in enumerate(pair)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"{' '.join(numbers[at : at + 8])}\nend of page {k}" for k, at in enumerate(pair)}
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
