@@ -247,10 +247,15 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     Rows are told apart by a hash of id and text, so documents that share an id
     are judged each by its own text; which of a group stays is fixed by that hash.
+    Of rows that repeat both, one stays. Texts without words are in no group, and all stay.
     """
     rows = docs.withColumn("__row", F.xxhash64(F.col(f"`{doc_id}`"), F.col(f"`{text}`")))
     dropped = near_copies(rows, "__row", text).where("doc_id != component_id").select(F.col("doc_id").alias("__row")).distinct()
-    return rows.join(cut_lineage(dropped), "__row", "left_anti").drop("__row")
+    kept = rows.join(cut_lineage(dropped), "__row", "left_anti")
+    worded = rows.where(F.col(f"`{text}`").cast("string").rlike(r"[^\x09-\x0D\x20]"))
+    repeated = cut_lineage(worded.groupBy("__row").count().where("count > 1").select("__row"))
+    once = kept.join(repeated, "__row", "left_semi").dropDuplicates(["__row"])
+    return kept.join(repeated, "__row", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def near_copies_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,12 @@ def test_near_copies(docs, texts, empty):
     assert jaccard_join.near_copies(empty).count() == 0
 
 
+def test_one_of_each_group_keeps_one_of_repeated_rows(spark):
+    values = [(1, "one two three"), (1, "one two three"), (2, "one two three"), (3, " "), (3, " "), (4, None), (4, None), (5, "other words")]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(values, "doc_id long, text string")).collect()
+    assert sorted(str(r.text) for r in kept) == [" ", " ", "None", "None", "one two three", "other words"]
+
+
 def test_search_in_chunks_finds_the_same_groups(docs, monkeypatch):
     whole = rows(jaccard_join.near_copies(docs))
     monkeypatch.setattr(jaccard_join, "CHUNK", 3)
