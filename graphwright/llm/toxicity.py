@@ -1,8 +1,9 @@
 """Score toxicity with a subsequence string kernel and a support vector machine.
 
-The kernel compares the beginnings of words by the letter sequences of length
-ORDER that they share, gaps allowed at a price, so an insult with inserted,
-dropped or spaced characters stays close to the plain one. A text's closeness to a
+The kernel compares words by the letter sequences of length ORDER that they share,
+gaps allowed at a price, so an insult with inserted, dropped or replaced characters
+stays close to the plain one. Letters that only spaces or punctuation part are also
+compared joined. A text's closeness to a
 landmark word adds up over its words. Nyström landmarks, chosen from labelled
 sentences, turn the kernel into a few features for a linear support vector machine.
 """
@@ -27,10 +28,14 @@ GAP = 0.6
 LANDMARKS = 24
 #: Most labelled texts of each class that the machine is fitted on; every text is scored.
 SAMPLE = 4000
-#: Characters that may be inserted before a landmark's match ends.
-ROOM = 4
-#: Closeness below which two words count as unrelated.
+#: Closeness up to which two words count as unrelated, unless one holds all the other's letters with a stranger between each two.
 RELATED = 0.3
+#: The same for words that begin with different letters, which chance makes alike more often, unless only the first letter differs.
+ELSEWHERE = 0.8
+#: Longer words are compared in parts of this many bytes, each half covered by the next.
+PART = 64
+#: Distinct words compared at once.
+WORDS_AT_ONCE = 2048
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -53,20 +58,55 @@ def kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total * np.float32(GAP * GAP)
 
 
-def _units(part: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and texts of words from their first letter on, and of runs of single letters."""
-    starts, ends, first = arrays.word_bounds(part, at, arrays.SPACE)
-    text = np.repeat(np.arange(len(at) - 1), np.diff(first))
-    letters = np.append(np.flatnonzero(~arrays.NOT_ALNUM[part]), len(part))
-    starts = letters[np.searchsorted(letters, starts)]
-    real = starts < ends
-    starts, ends, text = starts[real], ends[real], text[real]
-    single = np.concatenate(([False], ends - starts == 1, [False]))
-    turn = np.flatnonzero(single[1:] != single[:-1])
-    low, high = turn[::2], turn[1::2]
-    spaced = (high - low >= ORDER) & (text[low] == text[high - 1])
-    low, high = low[spaced], high[spaced] - 1
-    return np.append(starts, starts[low]), np.append(ends, ends[high]), np.append(text, text[low])
+def holds(words: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Whether each word has all letters of ``mark`` in their order."""
+    at, letters = np.zeros(len(words), np.int64), np.append(mark, 255)
+    for x in words.T:
+        at += x == letters[at]
+    return at == len(mark)
+
+
+def _plain_marks(part: np.ndarray) -> np.ndarray:
+    """The bytes with dots for quotes, dashes, bullets and spaces beyond ASCII (U+00A0 to U+00BF, U+2000 to U+207F)."""
+    part = np.append(part, np.zeros(2, np.uint8))
+    two = np.flatnonzero((part[:-2] == 0xC2) & (part[1:-1] < 0xC0))
+    three = np.flatnonzero((part[:-2] == 0xE2) & (part[1:-1] & 0xFE == 0x80))
+    part[np.concatenate([two, two + 1, three, three + 1, three + 2])] = ord(".")
+    return part[:-2]
+
+
+@dataclass
+class Units:
+    """Ranges of a text's letters and digits, all else dropped, that are compared with landmarks."""
+
+    letters: np.ndarray
+    #: Starts and ends of runs of letters and digits, then of words between spaces, then of spelt-out words.
+    starts: np.ndarray
+    ends: np.ndarray
+    #: The first run of each word, and the texts of words and of spelt-out words.
+    first: np.ndarray
+    word_text: np.ndarray
+    spelt_text: np.ndarray
+
+    @classmethod
+    def of(cls, part: np.ndarray, at: np.ndarray) -> Units:
+        part = _plain_marks(part)
+        real = ~arrays.NOT_ALNUM[part]
+        place = np.concatenate(([0], np.cumsum(real)))
+        starts, ends, _ = arrays.word_bounds(part, at, arrays.NOT_ALNUM)
+        low, high, begin = arrays.word_bounds(part, at, arrays.SPACE)
+        text = np.repeat(np.arange(len(at) - 1), np.diff(begin))
+        used = place[low] < place[high]
+        low, high, text = low[used], high[used], text[used]
+        word = np.searchsorted(low, starts, "right") - 1
+        single = np.concatenate(([False], ends - starts == 1, [False]))
+        owner = text[word]
+        turn = np.flatnonzero((single[1:] != single[:-1]) | np.concatenate(([False], owner[1:] != owner[:-1], [False])))
+        a, b = turn[:-1], turn[1:] - 1
+        spelt = single[a + 1] & (b - a + 1 >= ORDER) & (word[a] != word[b]) if len(a) else np.zeros(0, bool)
+        a, b = a[spelt], b[spelt]
+        starts, ends = (np.concatenate(x) for x in ((starts, low, starts[a]), (ends, high, ends[b])))
+        return cls(part[real], place[starts], place[ends], np.searchsorted(word, np.arange(len(low))), text, owner[a])
 
 
 @dataclass
@@ -82,26 +122,57 @@ class ToxicityModel:
         """Summed kernel of each text's words with each landmark, on a logarithmic scale, and the text's length."""
         data, offsets = arrays.text_buffer(texts)
         out = np.zeros((len(offsets) - 1, len(self.landmarks) + 1))
-        marks = [np.frombuffer(x, np.uint8) for x in self.landmarks]
-        whole = [kernel(m[None], m[None])[0] for m in marks]
+        known, values = np.zeros(0, np.uint64), np.zeros((0, len(self.landmarks)), np.float32)
         for begin, end, part, at in arrays.pieces(data, offsets):
-            if not len(part):
+            units = Units.of(part, at)
+            if not len(units.first):
                 continue
-            starts, ends, text = _units(part, at)
-            lead = LOWER[part[starts]]
-            out[begin:end, -1] = np.bincount(text, minlength=end - begin)
-            for initial in {m[0] for m in marks}:
-                near = np.flatnonzero(lead == initial)
-                for k, mark in enumerate(marks):
-                    if mark[0] != initial:
-                        continue
-                    some = near[ends[near] - starts[near] >= ORDER]
-                    place = starts[some][:, None] + np.arange(len(mark) + ROOM)
-                    words = np.where(place < ends[some][:, None], LOWER[part[np.minimum(place, len(part) - 1)]], 0)
-                    value = np.minimum(kernel(words, np.broadcast_to(mark, (len(some), len(mark)))) / whole[k], 1)
-                    out[begin:end, k] += np.bincount(text[some], np.where(value > RELATED, value, 0), end - begin)
+            keys, one, where = np.unique(arrays.range_hashes(units.letters, units.starts, units.ends), return_index=True, return_inverse=True)
+            new = ~np.isin(keys, known)
+            known = np.append(known, keys[new])
+            values = np.concatenate([values, self.word_values(units.letters, units.starts[one[new]], units.ends[one[new]])])
+            order = np.argsort(known)
+            known, values = known[order], values[order]
+            value = values[np.searchsorted(known, keys)][where]
+            runs = len(where) - len(units.word_text) - len(units.spelt_text)
+            words = np.maximum(np.add.reduceat(value[:runs], units.first), value[runs : runs + len(units.word_text)])
+            words = np.concatenate([words, value[runs + len(units.word_text) :]])
+            text = np.append(units.word_text, units.spelt_text)
+            for k in range(len(self.landmarks)):
+                out[begin:end, k] = np.bincount(text, words[:, k], end - begin)
+            out[begin:end, -1] = np.bincount(units.word_text, minlength=end - begin)
         return np.log1p(out)
 
+    def word_values(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Closeness of each word, over its whole length, with each landmark; 0 if they are unrelated."""
+        out = np.zeros((len(starts), len(self.landmarks)), np.float32)
+        marks = [np.frombuffer(x, np.uint8) for x in self.landmarks]
+        whole = [kernel(m[None], m[None])[0] for m in marks]
+        gapped = [kernel(np.insert(m, np.arange(1, len(m)), 0)[None], m[None])[0] for m in marks]
+        longest = max(map(len, marks), default=0)
+        parts = np.maximum(-(-(ends - starts - PART) // (PART // 2)), 0) + 1
+        word = np.repeat(np.arange(len(starts)), parts)
+        begins = starts[word] + PART // 2 * (np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts))
+        stops = np.minimum(begins + PART, ends[word])
+        order = np.argsort(stops - begins)
+        order = order[(stops - begins)[order] >= ORDER]
+        for k in range(0, len(order), WORDS_AT_ONCE):
+            some = order[k : k + WORDS_AT_ONCE]
+            place = begins[some][:, None] + np.arange(max((stops - begins)[some[-1]], longest))
+            words = np.where(place < stops[some][:, None], LOWER[letters[np.minimum(place, len(letters) - 1)]], 0)
+            used = np.bitwise_or.reduce(np.uint64(1) << (words & 63).astype(np.uint64), axis=1)
+            for j, mark in enumerate(marks):
+                own = np.bitwise_or.reduce(np.uint64(1) << (mark & 63).astype(np.uint64))
+                least = max(ORDER + 1 - np.unique(mark, return_counts=True)[1].max(), 1)
+                near = np.flatnonzero(np.bitwise_count(used & own) >= least)
+                value = np.minimum(kernel(words[near], np.broadcast_to(mark, (len(near), len(mark)))) / whole[j], 1)
+                alike = (words[near, 0] == mark[0]) | (words[near, 1 : len(mark)] == mark[1:]).all(1)
+                low = np.flatnonzero(value <= np.where(alike, RELATED, ELSEWHERE))
+                spread = low[value[low] >= 0.99 * gapped[j] / whole[j]]
+                value[np.setdiff1d(low, spread[holds(words[near[spread]], mark)])] = 0
+                np.maximum.at(out[:, j], word[some[near]], value)
+        return out
+
     def features(self, texts: pa.Array) -> np.ndarray:
         """The Nyström features of each text, its length, and a constant."""
         close = self.closeness(texts)

@@ -262,6 +262,15 @@ def test_held_out_accuracy(spark, data_root):
     assert toxic.where("predicted = toxic").count() >= 0.9 * toxic.count()
 
 
+def test_disguised_insults_stay_close_to_their_landmark():
+    model = toxicity.ToxicityModel([b"idiot", b"stupid", b"worthless"], np.eye(3), np.zeros(5), (1.0, 0.0))
+    for k, word in enumerate(("idiot", "stupid", "worthless")):
+        forms = [".".join(word), " ".join(word), "\u2022".join(word), f"\u201c{word}\u201d", f"\u00ab{word}\u00bb", f"you-{word}", f"so/{word}", word[:3] + "-" + word[3:]]
+        close = model.closeness(pa.array([word, *forms, "x".join(word), "1" + word[1:], "a fine day", ""]))
+        assert np.allclose(close[: len(forms) + 1, k], np.log(2), atol=0.01)
+        assert (close[len(forms) + 1 : -2, k] > 0.1).all() and (close[-2:, k] == 0).all()
+
+
 def test_classifiers_take_odd_rows(docs, texts, empty):
     model = toxicity.fit(["you idiot and moron", "what an idiot he is", "moron"], ["a fine day", "good words here", "more text"])
     insult, plain = model.score(pa.array(["an idiiot", "a fine word"]))
