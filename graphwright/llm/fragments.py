@@ -13,7 +13,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -250,7 +250,7 @@ def splitter(definition: str) -> Splitter:
     return Splitter(definition)
 
 
-def text_runs(texts: list[str]) -> Iterator[list[str]]:
+def text_runs(texts: Iterable[str]) -> Iterator[list[str]]:
     """The texts in runs of about PIECE_BYTES characters."""
     run, held = [], 0
     for text in texts:
