@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwright.operators import hubs, ranking
+from graphwright.operators import hubs, ranking, reach
 from graphwright.plans import tables
 from graphwright.sources.links import malformed_link_lines as _malformed, parse_links
 
@@ -163,3 +163,8 @@ def titled_hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Titled pages with their authority (linked from good hubs) and hub (linking to good authorities) scores."""
     scores = hubs.hubs_and_authorities(tables.links(spark, folder), ROUNDS)
     return scores.join(tables.titles(spark, folder), "id").select("id", "title", "authority", "hub")
+
+
+def link_graph_bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's place relative to the largest strongly connected core: core, in, out or other."""
+    return reach.bow_tie(tables.links(spark, folder).select("src", F.explode("targets").alias("dst")))
