@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,12 @@ from graphwright.llm.lm_scoring import id_remainder
 ORDER = 3
 GAP = 0.6
 LANDMARKS = 24
+#: How many times as often toxic texts have to use a word as clean ones do.
+TELLING = 3
+#: Most telling words that landmarks are chosen from, the least share of the first one's weight, and how alike two may be.
+CANDIDATES = 400
+WORTH = 0.05
+APART = 0.3
 #: Most labelled texts of each class that the machine is fitted on; every text is scored.
 SAMPLE = 4000
 #: Closeness up to which two words count as unrelated, unless one holds all the other's letters with a stranger between each two.
@@ -35,7 +43,10 @@ ELSEWHERE = 0.8
 #: Longer words are compared in parts of this many bytes, each half covered by the next.
 PART = 64
 #: Distinct words compared at once.
-WORDS_AT_ONCE = 2048
+WORDS_AT_ONCE = 8192
+#: Words whose values a worker remembers, and bytes of text handled at once.
+WORDS_REMEMBERED = 1 << 20
+TEXT_AT_ONCE = 2 << 20
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -109,6 +120,33 @@ class Units:
         return cls(part[real], place[starts], place[ends], np.searchsorted(word, np.arange(len(low))), text, owner[a])
 
 
+class WordMemory:
+    """Values of words that a worker has met, by the words' hashes; bounded, as it starts anew when full."""
+
+    def __init__(self, landmarks: int):
+        self.keys, self.values = np.zeros(0, np.uint64), np.zeros((0, landmarks), np.float16)
+
+    def look_up(self, keys: np.ndarray, work_out: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The values of sorted distinct keys; ``work_out`` gives those of the places that are new."""
+        at = np.minimum(np.searchsorted(self.keys, keys), max(len(self.keys) - 1, 0))
+        new = np.flatnonzero(self.keys[at] != keys) if len(self.keys) else np.arange(len(keys))
+        out = self.values[at].astype(np.float32) if len(self.keys) else np.zeros((len(keys), self.values.shape[1]), np.float32)
+        if len(new):
+            found = work_out(new).astype(np.float16)
+            out[new] = found
+            if len(self.keys) > WORDS_REMEMBERED:
+                self.keys, self.values = self.keys[:0], self.values[:0]
+            place = np.searchsorted(self.keys, keys[new])
+            self.keys, self.values = np.insert(self.keys, place, keys[new]), np.insert(self.values, place, found, axis=0)
+        return out
+
+
+@lru_cache(1)
+def word_memory(landmarks: tuple[bytes, ...]) -> WordMemory:
+    """The worker's memory for one choice of landmarks."""
+    return WordMemory(len(landmarks))
+
+
 @dataclass
 class ToxicityModel:
     """Landmark words, the Nyström map, and the machine's weights with the slope of its scores."""
@@ -118,22 +156,17 @@ class ToxicityModel:
     weights: np.ndarray
     slope: tuple[float, float]
 
-    def closeness(self, texts: pa.Array) -> np.ndarray:
-        """Summed kernel of each text's words with each landmark, on a logarithmic scale, and the text's length."""
+    def sums(self, texts: pa.Array) -> np.ndarray:
+        """Summed kernel of each text's words with each landmark, and the number of its words."""
         data, offsets = arrays.text_buffer(texts)
         out = np.zeros((len(offsets) - 1, len(self.landmarks) + 1))
-        known, values = np.zeros(0, np.uint64), np.zeros((0, len(self.landmarks)), np.float32)
-        for begin, end, part, at in arrays.pieces(data, offsets):
+        for begin, end, part, at in arrays.pieces(data, offsets, TEXT_AT_ONCE):
             units = Units.of(part, at)
             if not len(units.first):
                 continue
             keys, one, where = np.unique(arrays.range_hashes(units.letters, units.starts, units.ends), return_index=True, return_inverse=True)
-            new = ~np.isin(keys, known)
-            known = np.append(known, keys[new])
-            values = np.concatenate([values, self.word_values(units.letters, units.starts[one[new]], units.ends[one[new]])])
-            order = np.argsort(known)
-            known, values = known[order], values[order]
-            value = values[np.searchsorted(known, keys)][where]
+            known = word_memory(tuple(self.landmarks))
+            value = known.look_up(keys, lambda new: self.word_values(units.letters, units.starts[one[new]], units.ends[one[new]]))[where]
             runs = len(where) - len(units.word_text) - len(units.spelt_text)
             words = np.maximum(np.add.reduceat(value[:runs], units.first), value[runs : runs + len(units.word_text)])
             words = np.concatenate([words, value[runs + len(units.word_text) :]])
@@ -141,7 +174,11 @@ class ToxicityModel:
             for k in range(len(self.landmarks)):
                 out[begin:end, k] = np.bincount(text, words[:, k], end - begin)
             out[begin:end, -1] = np.bincount(units.word_text, minlength=end - begin)
-        return np.log1p(out)
+        return out
+
+    def closeness(self, texts: pa.Array) -> np.ndarray:
+        """The sums on a logarithmic scale."""
+        return np.log1p(self.sums(texts))
 
     def word_values(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Closeness of each word, over its whole length, with each landmark; 0 if they are unrelated."""
@@ -175,8 +212,9 @@ class ToxicityModel:
 
     def features(self, texts: pa.Array) -> np.ndarray:
         """The Nyström features of each text, its length, and a constant."""
-        close = self.closeness(texts)
-        return np.column_stack([close[:, :-1] @ self.project, close[:, -1] / 5, np.ones(len(close))])
+        found = self.sums(texts)
+        rates = np.log1p(found[:, :-1] * 100 / (found[:, -1:] + 60))
+        return np.column_stack([rates @ self.project, np.log1p(found[:, -1]) / 5, np.ones(len(found))])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """Estimated probability that each text is toxic."""
@@ -184,31 +222,45 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope[0] * margin + self.slope[1], -30, 30)))
 
 
+def alike(words: list[bytes]) -> np.ndarray:
+    """The kernel between each two words, 1 for a word with itself."""
+    width = max(map(len, words))
+    full = np.array([np.frombuffer(w.ljust(width, b"\0"), np.uint8) for w in words])
+    value = np.stack([kernel(full, np.broadcast_to(np.frombuffer(w, np.uint8), (len(words), len(w)))) for w in words])
+    return value / np.sqrt(np.outer(value.diagonal(), value.diagonal()))
+
+
 def choose_landmarks(toxic: list[str], clean: list[str]) -> list[bytes]:
-    """Words and beginnings of words that toxic texts use most, compared with clean ones; one of each kind."""
+    """Words and beginnings of words that toxic texts use far more often than clean ones; of those the kernel finds alike, one."""
 
-    def rates(texts: list[str]) -> tuple[Counter, int]:
-        found, size = Counter(), 1
+    def uses(texts: list[str]) -> tuple[Counter, Counter, int]:
+        found, holders, size = Counter(), Counter(), 1
         for text in texts:
-            words = re.findall(r"[^\W\d_]{4,}", text.lower())
+            words = re.findall(r"[^\W\d_]+", text.lower())
+            parts = [w[:n] for w in words for n in range(4, min(len(w), 10) + 1)]
+            found.update(parts)
+            holders.update(set(parts))
             size += len(words)
-            found.update({w[:n] for w in words for n in range(4, min(len(w), 10) + 1)})
-        return found, size
-
-    (bad, many), (good, more) = rates(toxic), rates(clean)
-    weight = {w: n / many * np.log((n / many) / ((good[w] + 0.5) / more)) for w, n in bad.items() if n > 1}
-    chosen: list[str] = []
-    for word in sorted(weight, key=lambda w: (-weight[w], -len(w), w)):
-        if all(word[:4] != c[:4] for c in chosen):
-            chosen.append(word)
-            if len(chosen) == LANDMARKS:
-                break
-    return [w.encode() for w in chosen]
-
-
-def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Train on two lists of texts; with either empty, every text scores the share of toxic ones."""
-    share = (len(toxic) + 0.5) / (len(toxic) + len(clean) + 1)
+        return found, holders, size
+
+    (bad, holders, many), (good, _, more) = uses(toxic), uses(clean)
+    ratio = {w: n / many * more / (good[w] + 0.5) for w, n in bad.items() if holders[w] > 1}
+    weight = {w: holders[w] * np.log(r) for w, r in ratio.items() if r > TELLING}
+    best = sorted(weight, key=lambda w: (-weight[w], -len(w), w))[:CANDIDATES]
+    best = [w.encode() for w in best if weight[w] > WORTH * weight[best[0]]]
+    near, chosen = alike(best) if best else None, []
+    for k in range(len(best)):
+        if len(chosen) < LANDMARKS and all(near[k, c] < APART for c in chosen):
+            chosen.append(k)
+    return [best[k] for k in chosen]
+
+
+def fit(toxic: list[str], clean: list[str], share: float | None = None) -> ToxicityModel:
+    """Train on two lists of texts; with either empty, every text scores the share of toxic ones.
+
+    ``share`` is how many of all texts are toxic, if the lists don't show it.
+    """
+    share = (len(toxic) + 0.5) / (len(toxic) + len(clean) + 1) if share is None else share
     marks = choose_landmarks(toxic, clean) if toxic and clean else []
     model = ToxicityModel(marks, np.eye(len(marks)), np.zeros(len(marks) + 2), (0.0, float(np.log(share / (1 - share)))))
     if not marks:
@@ -224,6 +276,7 @@ def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
         short = 1 - y * (x @ w) > 0
         w -= 2 / (1 + 0.02 * step) * (1e-3 * w - (cost * y * short) @ x)
     margin, target = x @ w, (y > 0).astype(float)
+    cost = np.where(y > 0, share / len(toxic), (1 - share) / len(clean))
     a, b = 1.0, 0.0
     for _ in range(2000):
         error = 1 / (1 + np.exp(-np.clip(a * margin + b, -30, 30))) - target
@@ -241,7 +294,8 @@ def learn(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
         ids = own.where(F.col("label") == value).orderBy(F.xxhash64("id"), "id").select("id").limit(SAMPLE).distinct()
         return [r.text for r in texts.join(F.broadcast(ids), "id", "left_semi").select("text").limit(SAMPLE).collect()]
 
-    return fit(read(1), read(0))
+    toxic, clean = (own.where(F.col("label") == value).count() for value in (1, 0))
+    return fit(read(1), read(0), (toxic + 0.5) / (toxic + clean + 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
