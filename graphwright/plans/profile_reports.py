@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphwright.operators import components, cores, profile, sketches
+from graphwright.operators import communities, components, cores, profile, sketches
 from graphwright.plans import tables
 from graphwright.session import cut_lineage, scratch_path
 from graphwright.sources.edges import malformed_edge_lines as _malformed, parse_edges
@@ -144,3 +144,8 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     found = components.connected_components(tables.follow_edges(spark, folder))
     sizes = cut_lineage(found.groupBy("component").agg(F.count("*").alias("vertices")))
     return found.join(sizes, "component").select("id", "component", "vertices")
+
+
+def follow_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Community of every account of the follow graph, tied more closely inside than to the rest."""
+    return communities.communities(tables.follow_edges(spark, folder))
