@@ -158,15 +158,17 @@ class Aligner:
 
     def align(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Alignment]:
         """Whether each fragment's tokens spell it on both sides, the token counts, and the alignment of those that do."""
-        a, b = self.encode(fragments)
-        good = np.zeros(len(fragments), bool)
-        for k, (text, x, y) in enumerate(zip(fragments, a, b)):
-            spelt = b" " + text.encode()
-            good[k] = b"".join(self.a_bytes[x]) == spelt == b"".join(self.b_bytes[y])
-        a, b = ([x if ok else [] for x, ok in zip(side, good)] for side in (a, b))
-        counts = [np.array([len(x) for x in side], np.int64) for side in (a, b)]
-        a, b = (np.array([i for x in side for i in x], np.int64) for side in (a, b))
-        return good, *counts, Alignment(a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
+        coded = self.encode(fragments)
+        spelt = [b" " + x.encode() for x in fragments]
+        sizes, good = np.array([len(x) for x in spelt], np.int64), np.ones(len(fragments), bool)
+        sides = []
+        for lists, raw, size in zip(coded, (self.a_bytes, self.b_bytes), (self.a_sizes, self.b_sizes)):
+            ids, counts = np.array([i for x in lists for i in x], np.int64), np.array([len(x) for x in lists], np.int64)
+            if (_span_sums(size[ids], np.append(0, np.cumsum(counts))) != sizes).any() or b"".join(raw[ids]) != b"".join(spelt):
+                good &= [b"".join(raw[x]) == y for x, y in zip(lists, spelt)]
+            sides.append((ids, counts))
+        (a, n_a), (b, n_b) = ((ids[np.repeat(good, counts)], counts * good) for ids, counts in sides)
+        return good, n_a, n_b, Alignment(a, b, np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]))
 
     def _learn(self, fragments: list[str]) -> None:
         good, n_a, n_b, found = self.align(fragments)
