@@ -19,7 +19,7 @@ from graphwright.session import cut_lineage
 
 #: Rounds of moves on one level, and the least gain in modularity for which another round or level is worth while.
 MOST_ROUNDS = 16
-LEAST_GAIN = 0.004
+LEAST_GAIN = 0.01
 
 
 def _with_groups(links: DataFrame, groups: DataFrame, end: str, name: str) -> DataFrame:
@@ -81,7 +81,9 @@ def communities(edges: DataFrame) -> DataFrame:
         links = smaller
         if quality - start < LEAST_GAIN:
             break
-    inside = _with_groups(_with_groups(adj, found, "src", "a"), found, "dst", "b").where("a = b").select("src", "dst")
+    # written out before they are compared, so that the comparison takes no part in the joins
+    ends = cut_lineage(_with_groups(_with_groups(adj, found, "src", "a"), found, "dst", "b"))
+    inside = ends.where("a = b").select("src", "dst")
     alone = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"))
     pieces = cut_lineage(connected_components(inside.unionByName(alone)))
     sizes = pieces.groupBy("component").agg(F.count(F.lit(1)).alias("vertices"))
