@@ -7,6 +7,7 @@ scored once, by the window in which it has the longest context.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,8 @@ CLASSES = 64
 BEGIN = CLASSES
 WINDOW, STEP = 32, 16
 WIDTH = 16
+#: Windows held and shuffled at once while learning.
+HELD = 1 << 14
 FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
@@ -73,19 +76,34 @@ class AttentionModel:
             g[name] = one @ dx.reshape(-1, WIDTH)
         return float(loss), g
 
-    def fit(self, tail: np.ndarray, head: np.ndarray, target: np.ndarray, steps: int, batch: int = 128, rate: float = 0.01) -> None:
-        """Adam over random batches of windows, with a falling rate."""
+    def fit(self, parts: Iterable[tuple[np.ndarray, ...]], rate: float, least_steps: int, batch: int = 128) -> int:
+        """Adam over the windows of all ``parts``, HELD at a time in random order; returns how many classes it learnt from.
+
+        Fewer windows than ``least_steps`` batches are gone over again until that many steps are done.
+        """
         r = np.random.default_rng(11)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        for step in range(1, steps + 1):
-            rows = r.integers(0, len(tail), batch)
-            _, g = self.gradient(tail[rows], head[rows], target[rows])
-            for k, v in g.items():
-                first[k] = 0.9 * first[k] + 0.1 * v
-                second[k] = 0.99 * second[k] + 0.01 * v * v
-                change = first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
-                self.weights[k] -= (rate * (1 - step / (steps + 1)) * change).astype(np.float32)
+        step = learnt = 0
+        held = None
+        for held in _in_stacks(parts):
+            step = self._descend(held, first, second, rate, step, batch, r)
+            learnt += int((held[2] >= 0).sum())
+        while held is not None and step < least_steps:
+            step = self._descend(held, first, second, rate, step, batch, r)
+        return learnt
+
+    def _descend(self, held: tuple, first: dict, second: dict, rate: float, step: int, batch: int, r: np.random.Generator) -> int:
+        order = r.permutation(len(held[0]))
+        for k in range(0, len(order), batch):
+            step += 1
+            _, g = self.gradient(*(x[order[k : k + batch]] for x in held))
+            for name, v in g.items():
+                first[name] = 0.9 * first[name] + 0.1 * v
+                second[name] = 0.99 * second[name] + 0.01 * v * v
+                change = first[name] / (1 - 0.9**step) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
+                self.weights[name] -= (rate / (1 + step / 100) ** 0.5 * change).astype(np.float32)
+        return step
 
     def score(self, tail: np.ndarray, head: np.ndarray, begin: np.ndarray) -> np.ndarray:
         """Natural log probability of each class ``tail``, given those before it in the same text."""
@@ -104,15 +122,29 @@ class AttentionModel:
         return out
 
 
-def windows(tail: np.ndarray, head: np.ndarray, begin: np.ndarray):
-    """Windows of all texts: read tails and heads, the classes that follow, and their places (-1: not scored here)."""
+def _in_stacks(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same windows in stacks of at least HELD, except for the last."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= HELD:
+            yield tuple(np.concatenate(x) for x in zip(*waiting))
+            waiting, size = [], 0
+    if size:
+        yield tuple(np.concatenate(x) for x in zip(*waiting))
+
+
+def windows(tail: np.ndarray, head: np.ndarray, begin: np.ndarray, step: int = STEP):
+    """Windows of all texts, ``step`` apart: read tails and heads, the classes that follow, and their places (-1: not scored here)."""
+    again = WINDOW - step
     sizes = np.diff(begin)
-    count = np.where(sizes > 0, np.maximum(-(-(sizes - STEP) // STEP), 1), 0)
+    count = np.where(sizes > 0, np.maximum(-(-(sizes - again) // step), 1), 0)
     text = np.repeat(np.arange(len(sizes)), count)
     nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
     if not len(text):
         return
-    place = begin[:-1][text][:, None] + STEP * nth[:, None] + np.arange(WINDOW)
+    place = begin[:-1][text][:, None] + step * nth[:, None] + np.arange(WINDOW)
     inside = place < begin[1:][text][:, None]
     place = np.where(inside, place, 0)
     before = np.maximum(place - 1, 0)
@@ -120,5 +152,5 @@ def windows(tail: np.ndarray, head: np.ndarray, begin: np.ndarray):
     ids, heads = (np.where(first | ~inside, BEGIN, x[before]) for x in (tail, head))
     target = np.where(inside, tail[place], -1)
     own = inside.copy()
-    own[nth > 0, :STEP] = False
+    own[nth > 0, :again] = False
     yield ids, heads, target, np.where(own, place, -1)

@@ -4,11 +4,15 @@ A word's probability is that of its subword class, given the text so far, times
 the word's share of its class. A causal self-attention model gives the first
 factor; the second comes from word counts over all training documents. The
 probabilities of all words and one unknown word a class add up to one.
+
+The attention model learns from every training text. Its tasks start from common
+weights, each learns from its own texts, and the mean of their weights is where the
+next round starts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphwright.llm import arrays
-from graphwright.llm.attention import CLASSES, AttentionModel, windows
+from graphwright.llm.attention import CLASSES, WINDOW, AttentionModel, windows
 from graphwright.llm.key_counts import count_keys, in_blocks, sums, totals_of, with_totals
 
-#: Training documents that the attention weights are fitted on; all counts cover the whole corpus.
-SAMPLE_DOCUMENTS = 1500
-STEPS = 300
+#: Rounds of learning: the share of the training texts that each learns from, in sixteenths, and its first step size.
+#: Together they cover every text once; the first ones only bring the weights near, so they take little.
+ROUNDS = ((1, 0.01), (3, 0.006), (12, 0.003))
+#: Steps that a task takes in a round even if its texts are few.
+LEAST_STEPS = 100
 #: Class and key of the end of a text; the last bits of every key are its class.
 END = 0
 END_KEY = np.uint64((0x5DEECE66D1234567 & ~(CLASSES - 1)) | END)
@@ -41,21 +47,54 @@ def words_of(texts: pa.Array, classes: np.ndarray):
         yield np.insert(keys, stop, END_KEY), np.insert(tail, stop, END), np.insert(head, stop, END), first + np.arange(len(first))
 
 
-def fit_model(texts: list[str]) -> tuple[np.ndarray, AttentionModel]:
-    """Subword classes (the most frequent two-byte word ends and heads) and a trained model."""
-    tails, heads = Counter(), Counter()
-    for word in " ".join(texts).encode().lower().split():
-        tails[word[-1] | (word[-2] if len(word) > 1 else 0) << 8] += 1
-        heads[word[0] << 8 | (word[1] if len(word) > 1 else 0)] += 1
+def subword_classes(texts: DataFrame) -> np.ndarray:
+    """A class for each pair of bytes that ends (row 0) or begins (row 1) a word; the most frequent pairs have their own."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, 1 << 16), np.int64)
+        pairs = np.tile(np.arange(1 << 16), (2, 1))
+        for batch in batches:
+            for keys, tail, head, begin in words_of(batch.column(0), pairs):
+                word = np.ones(len(keys), bool)
+                word[begin[1:] - 1] = False
+                seen += [np.bincount(x[word], minlength=1 << 16) for x in (tail, head)]
+        end, pair = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (end, pair, seen[end, pair])], names=["end", "pair", "n"])
+
+    totals = texts.mapInArrow(count, "end long, pair long, n long").groupBy("end", "pair").agg(F.sum("n").alias("n"))
     classes = np.ones((2, 1 << 16), np.int64)
-    for row, seen in zip(classes, (tails, heads)):
-        for k, (pair, _) in enumerate(sorted(seen.items(), key=lambda x: (-x[1], x[0]))[: CLASSES - 2]):
-            row[pair] = k + 2
-    model = AttentionModel.new()
-    parts = [w[:3] for _, tail, head, begin in words_of(pa.array(texts, pa.string()), classes) for w in windows(tail, head, begin)]
-    if parts:
-        model.fit(*[np.concatenate(x) for x in zip(*parts)], steps=STEPS)
-    return classes, model
+    for end, row in enumerate(classes):
+        for k, r in enumerate(totals.where(F.col("end") == end).orderBy(F.desc("n"), "pair").limit(CLASSES - 2).collect()):
+            row[r.pair] = k + 2
+    return classes
+
+
+def fit_model(texts: DataFrame) -> tuple[np.ndarray, AttentionModel]:
+    """Subword classes and an attention model, learnt from all rows of the one column of ``texts``."""
+    classes = subword_classes(texts)
+    weights = AttentionModel.new().weights
+    share = F.pmod(F.xxhash64(texts.columns[0]), F.lit(16))
+    low = 0
+    for size, rate in ROUNDS:
+
+        def learn(batches: Iterator[pa.RecordBatch], weights=weights, rate=rate) -> Iterator[pa.RecordBatch]:
+            model = AttentionModel({k: v.copy() for k, v in weights.items()})
+            words = (w for batch in batches for w in words_of(batch.column(0), classes))
+            learnt = model.fit((x[:3] for _, tail, head, at in words for x in windows(tail, head, at, WINDOW)), rate, LEAST_STEPS)
+            if learnt:
+                values = np.concatenate([v.ravel() for v in model.weights.values()]).astype(float)
+                columns = [pa.array(np.arange(len(values))), pa.array(values * learnt), pa.array(np.full(len(values), float(learnt)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "learnt"])
+
+        some = texts.where((share >= low) & (share < low + size))
+        low += size
+        means = some.mapInArrow(learn, "place long, value double, learnt double").groupBy("place")
+        found = means.agg((F.sum("value") / F.sum("learnt")).alias("mean")).orderBy("place").collect()
+        if found:
+            stops = np.cumsum([v.size for v in weights.values()])[:-1]
+            values = np.split(np.array([r["mean"] for r in found], np.float32), stops)
+            weights = {k: x.reshape(v.shape) for (k, v), x in zip(weights.items(), values)}
+    return classes, AttentionModel(weights)
 
 
 def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -72,9 +111,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         F.coalesce(training, F.lit(False)).alias("training"),
         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"),
     )
-    sample = rows.where("training").orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = rows.where("training").join(F.broadcast(sample.distinct()), "doc_id", "left_semi").select("text").limit(SAMPLE_DOCUMENTS)
-    classes, model = fit_model([r.text for r in sample.collect()])
+    classes, model = fit_model(rows.where("training").select("text"))
     blocked, _, buckets = in_blocks(rows)
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
