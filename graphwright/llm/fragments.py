@@ -113,6 +113,7 @@ class Splitter:
         self.kinds = character_classes()
         if self.lower:
             self.kinds = self._library_classes(self.kinds.copy())
+            self.normalizer = Tokenizer.from_str(definition).normalizer
         self._forget()
 
     def _library_classes(self, kinds: np.ndarray) -> np.ndarray:
@@ -120,6 +121,9 @@ class Splitter:
         from tokenizers import Regex, pre_tokenizers
 
         code = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn"]
+        #: Code points whose lower case and composition only the library may know.
+        self.unknown = np.zeros(0x110000, bool)
+        self.unknown[code] = True
         text = "".join(map(chr, code))
         for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
             split = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
@@ -127,6 +131,14 @@ class Splitter:
                 kinds[code[a:b]] = kind
         return kinds
 
+    def _normal(self, text: str) -> str:
+        """NFC, then each character in lower case by itself."""
+        if text.isascii():
+            return text.lower()
+        if self.unknown[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)].any():
+            return self.normalizer.normalize_str(text)
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
     def _forget(self) -> None:
         self.known = Remembered()
         self.ids = np.zeros(1 << 20, np.int32)
@@ -142,7 +154,7 @@ class Splitter:
         special = [k for k, x in enumerate(segments) if x[:2] == "<|" and self.special.fullmatch(x)]
         if self.lower:
             fixed = set(special)
-            segments = [x if k in fixed else _normal(x) for k, x in enumerate(segments)]
+            segments = [x if k in fixed else self._normal(x) for k, x in enumerate(segments)]
         whole = "".join(segments)
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in segments], dtype=np.int64)))
         code = np.frombuffer(whole.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -228,13 +240,6 @@ class Splitter:
         return numbers
 
 
-def _normal(text: str) -> str:
-    """NFC, then each character in lower case by itself."""
-    if not text.isascii():
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-    return text.lower()
-
-
 def _hashes(code: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     values = (code + np.uint64(0x1F123BB5)) * np.uint64(0xD6E8FEB86659FD93)
     values ^= values >> np.uint64(29)
