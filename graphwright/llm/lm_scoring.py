@@ -28,6 +28,8 @@ from graphwright.llm.key_counts import count_keys, in_blocks, sums, totals_of, w
 ROUNDS = ((1, 0.01), (3, 0.006), (12, 0.003))
 #: Steps that a task takes in a round even if its texts are few.
 LEAST_STEPS = 100
+#: Text that a task learns from; smaller partitions are brought together, so that their steps are worth while.
+TASK_BYTES = 32 << 20
 #: Class and key of the end of a text; the last bits of every key are its class.
 END = 0
 END_KEY = np.uint64((0x5DEECE66D1234567 & ~(CLASSES - 1)) | END)
@@ -71,11 +73,13 @@ def subword_classes(texts: DataFrame) -> np.ndarray:
 
 def fit_model(texts: DataFrame) -> tuple[np.ndarray, AttentionModel]:
     """Subword classes and an attention model, learnt from all rows of the one column of ``texts``."""
+    size = texts.agg(F.sum(F.octet_length(texts.columns[0]))).first()[0] or 0
+    texts = texts.coalesce(size // TASK_BYTES + 1)
     classes = subword_classes(texts)
     weights = AttentionModel.new().weights
     share = F.pmod(F.xxhash64(texts.columns[0]), F.lit(16))
     low = 0
-    for size, rate in ROUNDS:
+    for part, rate in ROUNDS:
 
         def learn(batches: Iterator[pa.RecordBatch], weights=weights, rate=rate) -> Iterator[pa.RecordBatch]:
             model = AttentionModel({k: v.copy() for k, v in weights.items()})
@@ -86,8 +90,8 @@ def fit_model(texts: DataFrame) -> tuple[np.ndarray, AttentionModel]:
                 columns = [pa.array(np.arange(len(values))), pa.array(values * learnt), pa.array(np.full(len(values), float(learnt)))]
                 yield pa.RecordBatch.from_arrays(columns, names=["place", "value", "learnt"])
 
-        some = texts.where((share >= low) & (share < low + size))
-        low += size
+        some = texts.where((share >= low) & (share < low + part))
+        low += part
         means = some.mapInArrow(learn, "place long, value double, learnt double").groupBy("place")
         found = means.agg((F.sum("value") / F.sum("learnt")).alias("mean")).orderBy("place").collect()
         if found:
