@@ -36,6 +36,11 @@ BLOCK_BYTES = 16 << 20
 FEWEST_BLOCKS = 8
 QUERIES_AT_ONCE = 1 << 18
 SCORES_AT_ONCE = 1 << 22
+#: Queries whose way through the tree is held at once, and rows sent to blocks in one batch.
+WAYS_AT_ONCE = 1 << 10
+SENT_AT_ONCE = 1 << 15
+#: Queries that a block answers at once.
+ANSWERED_AT_ONCE = 1 << 14
 
 
 @dataclass
@@ -85,18 +90,20 @@ class Tree:
 
     def visits(self, queries: np.ndarray, count: int) -> np.ndarray:
         """The first ``count`` leaves of each query, best bin first."""
-        promise = -(queries @ np.stack(self.centres).T)
+        centres = np.stack(self.centres).T
         out = np.zeros((len(queries), count), np.int32)
-        for row, value in zip(out, promise.tolist()):
-            queue, found = [(value[0], 0)], 0
-            while found < count:
-                _, node = heappop(queue)
-                if self.children[node]:
-                    for c in self.children[node]:
-                        heappush(queue, (value[c], c))
-                else:
-                    row[found] = self.leaf[node]
-                    found += 1
+        for a in range(0, len(queries), WAYS_AT_ONCE):
+            promise = -(queries[a : a + WAYS_AT_ONCE] @ centres)
+            for row, value in zip(out[a:], promise.tolist()):
+                queue, found = [(value[0], 0)], 0
+                while found < count:
+                    _, node = heappop(queue)
+                    if self.children[node]:
+                        for c in self.children[node]:
+                            heappush(queue, (value[c], c))
+                    else:
+                        row[found] = self.leaf[node]
+                        found += 1
         return out
 
 
@@ -257,21 +264,29 @@ def nearest_neighbours(
             for leaf in range(leaves):
                 wanted[(seen == leaf).any(1), low[leaf] : high[leaf] + 1] = True
             query, block = np.nonzero(wanted)
-            yield pa.RecordBatch.from_arrays([pa.array(block.astype(np.int32)), *batch.take(pa.array(query)).columns], names=["block", "id", "v"])
+            for a in range(0, len(query), SENT_AT_ONCE):
+                some = slice(a, a + SENT_AT_ONCE)
+                columns = [pa.array(block[some].astype(np.int32)), *batch.take(pa.array(query[some])).columns]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "id", "v"])
 
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
         flat = lambda t: _matrix(pa.concat_arrays(t["v"].chunks), size, np.float64) if len(t) else np.zeros((0, size))
         ids, x, leaf = others["id"].to_numpy(), flat(others), others["leaf"].to_numpy()
-        asking, q = own["id"].to_numpy(), flat(own)
-        seen = tree.visits(q.astype(np.float32), visits)
         few = _few_of_equal(x, ids, k) if len(ids) else np.zeros(0, int)
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        for number in np.unique(leaf):
-            here, who = few[leaf[few] == number], np.flatnonzero((seen == number).any(1))
-            a, b, score = _best(q[who], asking[who], x[here], ids[here], k)
-            found.append((who[a], here[b], score))
-        a, b, score = _first(*(np.concatenate(c) for c in zip(*found)), ids, k)
-        return pa.table({"query_id": asking[a], "vec_id": ids[b], "score": score})
+        leaves_here = [(number, few[leaf[few] == number]) for number in np.unique(leaf)]
+
+        def answer(some: pa.Table) -> pa.Table:
+            asking, q = some["id"].to_numpy(), flat(some)
+            seen = tree.visits(q.astype(np.float32), visits)
+            found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+            for number, here in leaves_here:
+                who = np.flatnonzero((seen == number).any(1))
+                a, b, score = _best(q[who], asking[who], x[here], ids[here], k)
+                found.append((who[a], here[b], score))
+            a, b, score = _first(*(np.concatenate(c) for c in zip(*found)), ids, k)
+            return pa.table({"query_id": asking[a], "vec_id": ids[b], "score": score})
+
+        return pa.concat_tables([answer(own.slice(a, ANSWERED_AT_ONCE)) for a in range(0, max(len(own), 1), ANSWERED_AT_ONCE)])
 
     kind = lambda table: table.schema["v"].dataType.simpleString()
     filed = rows.mapInArrow(file, f"block int, leaf int, id long, v {kind(rows)}")

@@ -1,5 +1,7 @@
 """Nearest neighbours against a comparison with every vector. Vectors are made up for these tests."""
 
+import tracemalloc
+
 import numpy as np
 
 from graphwright.llm import nearest
@@ -53,3 +55,15 @@ def test_odd_vectors_ties_and_small_tables(spark):
     assert [r.vec_id for r in few] == [*range(1, 41), 51] and few[-1].score == -1.0
     none = table.limit(0)
     assert nearest.nearest_neighbours(none, none).count() == nearest.nearest_neighbours(table, none).count() == 0
+
+
+def test_many_queries_walk_the_tree_in_bounded_memory():
+    rng = np.random.default_rng(11)
+    tree = nearest.Tree.fit(rng.normal(size=(3000, 6)).astype(np.float32), 90)
+    queries = rng.normal(size=(6_000, 6)).astype(np.float32)
+    tracemalloc.start()
+    order = tree.visits(queries, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    assert (order[-1:] == tree.visits(queries[-1:], 3)).all() and (order[5000:5001] == tree.visits(queries[5000:5001], 3)).all()
