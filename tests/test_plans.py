@@ -34,3 +34,9 @@ def test_scan_reads_only_the_value_column(spark, tiny_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan.replace("\n", " ") or "struct<value:string>" in plan
+
+
+def test_triangles_are_closed_by_lists_of_neighbours(spark, tiny_dir):
+    # a row for each pair of neighbours would outgrow the edges by far
+    plan = plan_of(motif_reports.triangle_listing(spark, tiny_dir))
+    assert "array_intersect" in plan and "LeftSemi" not in plan
