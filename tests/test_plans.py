@@ -40,3 +40,9 @@ def test_triangles_are_closed_by_lists_of_neighbours(spark, tiny_dir):
     # a row for each pair of neighbours would outgrow the edges by far
     plan = plan_of(motif_reports.triangle_listing(spark, tiny_dir))
     assert "array_intersect" in plan and "LeftSemi" not in plan
+
+
+@pytest.mark.parametrize("report", [motif_reports.wedge_total, distance_reports.follow_suggestions_for_vertex])
+def test_edges_are_dealt_out_before_repeats_are_sought(spark, tiny_dir, report):
+    # the part under the last exchange reads the edges; a hash table there would hold nearly all a task reads
+    assert "HashAggregate" not in plan_of(report(spark, tiny_dir)).rsplit("Exchange", 1)[1]
