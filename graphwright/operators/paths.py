@@ -260,7 +260,8 @@ def distances_from(edges: DataFrame, source: str, max_hops: int | None = 8) -> D
 def suggestions_for(edges: DataFrame, vertex: str) -> DataFrame:
     """``(id, common)``: non-neighbours two hops from ``vertex`` with shared neighbours."""
     adj = simple_adjacency(edges)
-    mine = adj.where(F.col("src") == vertex).select(F.col("dst").alias("m"))
+    own = edges.where((F.col("src") == vertex) | (F.col("dst") == vertex))
+    mine = simple_adjacency(own).where(F.col("src") == vertex).select(F.col("dst").alias("m"))
     two_hop = (
         mine.join(adj, mine["m"] == adj["src"])
         .select(F.col("dst").alias("id"))
