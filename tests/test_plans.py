@@ -46,3 +46,9 @@ def test_triangles_are_closed_by_lists_of_neighbours(spark, tiny_dir):
 def test_edges_are_dealt_out_before_repeats_are_sought(spark, tiny_dir, report):
     # the part under the last exchange reads the edges; a hash table there would hold nearly all a task reads
     assert "HashAggregate" not in plan_of(report(spark, tiny_dir)).rsplit("Exchange", 1)[1]
+
+
+def test_triangles_are_counted_by_number(spark, tiny_dir):
+    # names are only looked up for the finished counts
+    plan = plan_of(motif_reports.triangles_per_vertex(spark, tiny_dir))
+    assert "array_intersect" in plan and "names" not in plan
