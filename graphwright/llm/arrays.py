@@ -138,3 +138,19 @@ def distinct_by_text(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray,
     new[begin[:-1][np.diff(begin) > 0]] = True
     kept = np.concatenate(([0], np.cumsum(new)))
     return values[new], kept[begin]
+
+
+def suffix_array(values: np.ndarray) -> np.ndarray:
+    """Where the suffixes of a sequence begin, in their order; each round doubles the length they are compared by."""
+    rank = np.unique(values, return_inverse=True)[1].astype(np.int64)
+    step = 1
+    while True:
+        pairs = rank * (len(rank) + 1)
+        pairs[:-step] += rank[step:] + 1
+        order = np.argsort(pairs, kind="stable")
+        new = np.ones(len(rank), bool)
+        new[1:] = np.diff(pairs[order]) != 0
+        if new.all():
+            return order
+        rank[order] = np.cumsum(new) - 1
+        step *= 2
